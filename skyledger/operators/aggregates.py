@@ -62,12 +62,13 @@ def value_range(df: DataFrame, col: str):
     return row["n"], row["lo"], row["hi"]
 
 
-def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int, weight: str | None = None) -> DataFrame:
     """Counts of ``col`` in ``bins`` equal-width bins spanning its observed
     minimum to maximum, the last bin closed; empty bins included.
 
     When every value is equal the span is widened by 0.5 on each side.
-    Returns (bin, inicio, fim, qtd); no rows when there are no values.
+    With ``weight`` each row stands for that many values (pre-aggregated
+    input). Returns (bin, inicio, fim, qtd); no rows when there are no values.
     """
     spark = df.sparkSession
     n, lo, hi = value_range(df, col)
@@ -85,8 +86,9 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     # Correct floating-point misses so that bin i holds [edge(i-1), edge(i)).
     idx = (F.when(v < start, guess - 1)
            .when((v >= end) & (guess < bins), guess + 1).otherwise(guess))
-    counts = (df.where(F.col(col).isNotNull()).select(idx.alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("qtd")))
+    w = F.col(weight) if weight else F.lit(1)
+    counts = (df.where(F.col(col).isNotNull()).select(idx.alias("bin"), w.alias("__w"))
+              .groupBy("bin").agg(F.sum("__w").alias("qtd")))
     edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     edges = edges.select(
         "bin",
@@ -99,18 +101,34 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
 SUMMARY_COLUMNS = ["contagem", "media", "desvio", "minimo", "q1", "mediana", "q3", "maximo"]
 
 
-def describe_column(df: DataFrame, col: str, digits: int = 1) -> DataFrame:
+def describe_column(df: DataFrame, col: str, digits: int = 1, weight: str | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, minimum, exact interpolated
     quartiles and maximum of ``col`` in one row, rounded half to even.
 
     Quartiles use ``percentile``, which is exact (position p(n-1), linear
-    interpolation) and aggregates partially per partition.
+    interpolation) and aggregates partially per partition. With ``weight``
+    each row stands for that many equal values: the quartiles use it as
+    frequency and the spread is computed in two passes around the mean.
     """
     c = F.col(col).cast("double")
-    q = F.percentile(c, [0.25, 0.5, 0.75])
-    stats = df.agg(F.count(c).alias("contagem"), F.avg(c).alias("media"),
-                   F.stddev_samp(c).alias("desvio"), F.min(c).alias("minimo"),
-                   q.alias("q"), F.max(c).alias("maximo"))
+    if weight is None:
+        q = F.percentile(c, [0.25, 0.5, 0.75])
+        stats = df.agg(F.count(c).alias("contagem"), F.avg(c).alias("media"),
+                       F.stddev_samp(c).alias("desvio"), F.min(c).alias("minimo"),
+                       q.alias("q"), F.max(c).alias("maximo"))
+    else:
+        w = F.col(weight)
+        rows = df.where(c.isNotNull())
+        first = rows.agg(F.sum(w).alias("n"), F.sum(w * c).alias("s")).first()
+        n = first["n"] or 0
+        mean = first["s"] / n if n else None
+        spread = F.sum(w * F.pow(c - F.lit(mean), 2)) if n else F.lit(None)
+        stats = rows.agg(
+            F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("contagem"),
+            F.lit(mean).cast("double").alias("media"),
+            F.sqrt(spread / F.lit(n - 1 if n > 1 else None)).alias("desvio"),
+            F.min(c).alias("minimo"), F.percentile(c, [0.25, 0.5, 0.75], w).alias("q"),
+            F.max(c).alias("maximo"))
 
     def r(x: Column) -> Column:
         return round_half_even(x, digits)

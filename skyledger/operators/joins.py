@@ -11,17 +11,45 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a dimension side is not broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Upper-end size of ``rows`` rows of ``df`` in a broadcast hash table:
+    each column's default size plus per-row overhead."""
+    width = sum(_TYPE_BYTES.get(f.dataType.typeName(), 64) for f in df.schema.fields)
+    return rows * (width + 16)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+# Bytes per value by type name; text and nested values use a generous guess.
+_TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "long": 8, "float": 4, "double": 8,
+               "date": 4, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16, "string": 32}
 
-    The count is an action; callers pass written tables or small derived
-    ones, for which it is cheap.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is at most
+    ``max_bytes`` (default: the session's autoBroadcastJoinThreshold).
+
+    The row count is an action; callers pass written tables, whose count
+    comes from Parquet metadata, or small derived ones. Otherwise ``df`` is
+    returned as is and Spark shuffles (adaptive execution may still
+    broadcast it once the real size is known).
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if max_bytes is None:
+        conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        max_bytes = _parse_bytes(conf)
+    if max_bytes is None or max_bytes <= 0:
+        return df
+    return F.broadcast(df) if estimated_bytes(df, df.count()) <= max_bytes else df
+
+
+def _parse_bytes(text: str) -> int | None:
+    text = str(text).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
+            return int(text[: -len(suffix)]) * units[suffix]
+    try:
+        return int(text)
+    except ValueError:
+        return None
 
 
 def join_required_key(df: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:

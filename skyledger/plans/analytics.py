@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import vocab
-from skyledger.operators.aggregates import describe_column, histogram, top_k_groups
+from skyledger.operators.aggregates import describe_column, histogram
 from skyledger.operators.joins import broadcast_if_small
 
 FACT = "fato_avistamento"
@@ -22,80 +22,92 @@ def _fact(wh, *cols) -> DataFrame:
     return wh[FACT].select(*cols) if cols else wh[FACT]
 
 
-def fact_with(wh, fact_cols, time_cols=(), place_cols=(), shape_cols=()) -> DataFrame:
-    """Fact columns beside attributes of its time, place and shape keys.
+N = "__n"
 
-    Each dimension is projected to the key and the requested attributes and
-    broadcast after a row-count check; inner joins, as every fact row has
-    these keys.
+
+def tally(wh, by=(), time_cols=(), place_cols=(), shape_cols=(), where=None) -> DataFrame:
+    """Fact row counts (column ``__n``) grouped by ``by`` (fact columns or
+    expressions) and the keys of the requested dimension attributes, then
+    joined with those attributes.
+
+    Counting happens first, partially in every task, so the joins see one
+    row per distinct key combination instead of one per report; a dimension
+    projection is broadcast only when its estimated size allows.
     """
-    fact_cols = list(fact_cols)
-    needed = set(fact_cols)
-    out = wh[FACT].select(*fact_cols, *[k for k, cols in (("sk_tempo", time_cols), ("sk_local", place_cols),
-                                                            ("sk_formato", shape_cols))
-                                         if cols and k not in needed])
-    if time_cols:
-        out = out.join(broadcast_if_small(wh["dim_tempo"].select("sk_tempo", *time_cols)), "sk_tempo")
-    if place_cols:
-        out = out.join(broadcast_if_small(wh["dim_local"].select("sk_local", *place_cols)), "sk_local")
-    if shape_cols:
-        out = out.join(broadcast_if_small(wh["dim_formato"].select("sk_formato", *shape_cols)), "sk_formato")
+    keys = [F.col(b) if isinstance(b, str) else b for b in by]
+    for key, cols in (("sk_tempo", time_cols), ("sk_local", place_cols), ("sk_formato", shape_cols)):
+        if cols and key not in [b for b in by if isinstance(b, str)]:
+            keys.append(F.col(key))
+    fact = wh[FACT] if where is None else wh[FACT].where(where)
+    out = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias(N))
+    for key, dim, cols in (("sk_tempo", "dim_tempo", time_cols), ("sk_local", "dim_local", place_cols),
+                           ("sk_formato", "dim_formato", shape_cols)):
+        if cols:
+            out = out.join(broadcast_if_small(wh[dim].select(key, *cols)), key)
     return out
 
 
+def _total(name: str = "qtd"):
+    return F.sum(N).cast("bigint").alias(name)
+
+
+def _sum_by(df: DataFrame, keys, name: str = "qtd") -> DataFrame:
+    return df.groupBy(*keys).agg(_total(name))
+
+
 def _count(df: DataFrame, keys, name: str = "qtd") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def reports_by_year(wh, lo: int = 1940, hi: int = 2014) -> DataFrame:
     """Reports per sighting year within [lo, hi], by year."""
-    rows = fact_with(wh, ["sk_tempo"], time_cols=["ano"]).where(F.col("ano").between(lo, hi))
-    return _count(rows, ["ano"]).orderBy("ano")
+    rows = tally(wh, time_cols=["ano"]).where(F.col("ano").between(lo, hi))
+    return _sum_by(rows, ["ano"]).orderBy("ano")
 
 
 def reports_by_month(wh) -> DataFrame:
     """Reports per calendar month over all years, by month."""
-    return _count(fact_with(wh, ["sk_tempo"], time_cols=["mes"]), ["mes"]).orderBy("mes")
+    return _sum_by(tally(wh, time_cols=["mes"]), ["mes"]).orderBy("mes")
 
 
 def reports_by_hour(wh) -> DataFrame:
     """Reports per non-NULL hour of the day, by hour."""
-    rows = fact_with(wh, ["sk_tempo"], time_cols=["hora"]).where(F.col("hora").isNotNull())
-    return _count(rows, ["hora"]).orderBy("hora")
+    rows = tally(wh, time_cols=["hora"]).where(F.col("hora").isNotNull())
+    return _sum_by(rows, ["hora"]).orderBy("hora")
 
 
 def reports_by_weekday(wh) -> DataFrame:
     """Reports per weekday; ``dia`` is 1 for Monday to 7 for Sunday."""
     names = F.array(*[F.lit(d) for d in vocab.WEEKDAYS])
-    rows = fact_with(wh, ["sk_tempo"], time_cols=["data_completa"])
-    counted = _count(rows.select((F.weekday("data_completa") + 1).alias("dia")), ["dia"])
+    rows = tally(wh, time_cols=["data_completa"])
+    counted = _sum_by(rows.select((F.weekday("data_completa") + 1).alias("dia"), N), ["dia"])
     return counted.select("dia", F.element_at(names, F.col("dia")).alias("dia_semana"), "qtd").orderBy("dia")
 
 
 def top_countries(wh, k: int = 10) -> DataFrame:
     """The k countries with the most reports; ties by ascending code."""
-    rows = fact_with(wh, ["sk_local"], place_cols=["pais"])
-    return top_k_groups(rows, ["pais"], k)
+    rows = _sum_by(tally(wh, place_cols=["pais"]).where(F.col("pais").isNotNull()), ["pais"])
+    return rows.orderBy(F.desc("qtd"), "pais").limit(k)
 
 
 def top_states(wh, country: str = "us", k: int = 15) -> DataFrame:
     """The k states of ``country`` with the most reports (NULL states left out)."""
-    rows = fact_with(wh, ["sk_local"], place_cols=["pais", "estado"]).where(F.col("pais") == country)
-    return top_k_groups(rows.select("estado"), ["estado"], k)
+    rows = tally(wh, place_cols=["pais", "estado"]).where((F.col("pais") == country) & F.col("estado").isNotNull())
+    return _sum_by(rows, ["estado"]).orderBy(F.desc("qtd"), "estado").limit(k)
 
 
 def reports_by_shape(wh, k: int | None = None) -> DataFrame:
     """Reports per (normalised shape, group), most frequent first."""
-    rows = fact_with(wh, ["sk_formato"], shape_cols=["shape_normalizado", "grupo_formato"])
-    out = _count(rows, ["shape_normalizado", "grupo_formato"]).orderBy(
+    rows = tally(wh, shape_cols=["shape_normalizado", "grupo_formato"])
+    out = _sum_by(rows, ["shape_normalizado", "grupo_formato"]).orderBy(
         F.desc("qtd"), "shape_normalizado", "grupo_formato")
     return out.limit(k) if k else out
 
 
 def reports_by_shape_group(wh) -> DataFrame:
     """Reports per shape group, most frequent first."""
-    rows = fact_with(wh, ["sk_formato"], shape_cols=["grupo_formato"])
-    return _count(rows, ["grupo_formato"]).orderBy(F.desc("qtd"), "grupo_formato")
+    rows = tally(wh, shape_cols=["grupo_formato"])
+    return _sum_by(rows, ["grupo_formato"]).orderBy(F.desc("qtd"), "grupo_formato")
 
 
 def shape_group_share(wh) -> DataFrame:
@@ -132,27 +144,33 @@ def duration_summary(wh, limit: float = 3600.0) -> DataFrame:
     return describe_column(_durations(wh, limit), "duracao_segundos")
 
 
+def _airport_tally(wh, *cols) -> DataFrame:
+    """Reports per airport key beside airport attributes (one row per place)."""
+    counts = tally(wh, ["sk_aeroporto"], where=F.col("sk_aeroporto").isNotNull())
+    return counts.join(broadcast_if_small(wh["dim_aeroporto"].select("sk_aeroporto", *cols)), "sk_aeroporto")
+
+
 def _airport_distances(wh, limit: float = 200.0) -> DataFrame:
-    dims = broadcast_if_small(wh["dim_aeroporto"].select("sk_aeroporto", "distancia_km"))
-    rows = _fact(wh, "sk_aeroporto").join(dims, "sk_aeroporto")
-    return rows.where(F.col("distancia_km") <= limit).select("distancia_km")
+    rows = _airport_tally(wh, "distancia_km")
+    return rows.where(F.col("distancia_km") <= limit).select("distancia_km", N)
 
 
 def airport_distance_histogram(wh, limit: float = 200.0, bins: int = 50) -> DataFrame:
-    """Distance to the nearest airfield, one value per report, in bins."""
-    return histogram(_airport_distances(wh, limit), "distancia_km", bins)
+    """Distance to the nearest airfield, one value per report, in bins.
+    Reports are counted per place first, so each place's distance is
+    weighted by its reports."""
+    return histogram(_airport_distances(wh, limit), "distancia_km", bins, weight=N)
 
 
 def airport_distance_summary(wh, limit: float = 200.0) -> DataFrame:
     """Summary statistics of report-to-nearest-airfield distances up to ``limit``."""
-    return describe_column(_airport_distances(wh, limit), "distancia_km")
+    return describe_column(_airport_distances(wh, limit), "distancia_km", weight=N)
 
 
 def reports_by_airport_type(wh) -> DataFrame:
     """Reports per type of nearest airfield, most frequent first."""
-    dims = broadcast_if_small(wh["dim_aeroporto"].select("sk_aeroporto", "tipo_aeroporto"))
-    rows = _fact(wh, "sk_aeroporto").join(dims, "sk_aeroporto")
-    return _count(rows, ["tipo_aeroporto"]).orderBy(F.desc("qtd"), "tipo_aeroporto")
+    rows = _airport_tally(wh, "tipo_aeroporto")
+    return _sum_by(rows, ["tipo_aeroporto"]).orderBy(F.desc("qtd"), "tipo_aeroporto")
 
 
 def interest_series(dim_interest: DataFrame, lang: str = "en",
@@ -164,8 +182,8 @@ def interest_series(dim_interest: DataFrame, lang: str = "en",
 
 def monthly_report_counts(wh) -> DataFrame:
     """(ano_mes, qtd): fact rows per sighting month, months with reports only."""
-    rows = fact_with(wh, ["sk_tempo"], time_cols=["data_completa"])
-    return _count(rows.select(F.date_format("data_completa", "yyyyMM").alias("ano_mes")), ["ano_mes"])
+    rows = tally(wh, time_cols=["data_completa"])
+    return _sum_by(rows.select(F.date_format("data_completa", "yyyyMM").alias("ano_mes"), N), ["ano_mes"])
 
 
 def _views_by_month(dim_interest: DataFrame, keys=("termo", "idioma")) -> DataFrame:
@@ -202,9 +220,9 @@ def reports_by_climate_code(wh) -> DataFrame:
     """Reports per cloud-cover code (NULL for reports outside the climate
     cells) with the mean temperature of the coded rows."""
     clima = broadcast_if_small(wh["dim_clima"].select("sk_clima", "codigo_clima", "temperatura"))
-    rows = _fact(wh, "sk_clima").join(clima, "sk_clima", "left")
-    return rows.groupBy("codigo_clima").agg(F.count(F.lit(1)).alias("qtd"),
-                                            F.round(F.avg("temperatura"), 2).alias("temperatura_media"))
+    rows = tally(wh, ["sk_clima"]).join(clima, "sk_clima", "left")
+    mean = F.sum(F.col("temperatura") * F.col(N)) / F.sum(F.when(F.col("temperatura").isNotNull(), F.col(N)))
+    return rows.groupBy("codigo_clima").agg(_total(), F.round(mean, 2).alias("temperatura_media"))
 
 
 def daily_report_spikes(wh, ratio: float = 3.0, min_count: int = 5, half_window: int = 7) -> DataFrame:
@@ -214,8 +232,8 @@ def daily_report_spikes(wh, ratio: float = 3.0, min_count: int = 5, half_window:
     The daily series spans the observed dates plus the window on each side,
     so its size is bounded by the calendar; the window runs over it.
     """
-    rows = fact_with(wh, ["sk_tempo"], time_cols=["data_completa"])
-    daily = _count(rows.select(F.to_date("data_completa").alias("data")), ["data"])
+    rows = tally(wh, time_cols=["data_completa"])
+    daily = _sum_by(rows.select(F.to_date("data_completa").alias("data"), N), ["data"])
     span = daily.agg(F.min("data").alias("lo"), F.max("data").alias("hi"))
     days = span.select(F.explode(F.sequence(F.date_sub("lo", half_window), F.date_add("hi", half_window))).alias("data"))
     series = days.join(daily, "data", "left").withColumn("qtd", F.coalesce("qtd", F.lit(0)))
@@ -233,8 +251,8 @@ def daily_report_spikes(wh, ratio: float = 3.0, min_count: int = 5, half_window:
 def rolling_12_month_trend(wh) -> DataFrame:
     """Monthly counts from the first to the last sighting month (empty months
     as 0) with the trailing twelve-month mean (NULL for the first 11)."""
-    rows = fact_with(wh, ["sk_tempo"], time_cols=["ano", "mes"])
-    monthly = _count(rows.select((F.col("ano") * 12 + F.col("mes") - 1).alias("__m")), ["__m"])
+    rows = tally(wh, time_cols=["ano", "mes"])
+    monthly = _sum_by(rows.select((F.col("ano") * 12 + F.col("mes") - 1).alias("__m"), N), ["__m"])
     span = monthly.agg(F.min("__m").alias("lo"), F.max("__m").alias("hi"))
     months = span.select(F.explode(F.sequence("lo", "hi")).alias("__m"))
     series = months.join(monthly, "__m", "left").withColumn("qtd", F.coalesce("qtd", F.lit(0)))
@@ -249,8 +267,8 @@ def rolling_12_month_trend(wh) -> DataFrame:
 def year_over_year_by_region(wh) -> DataFrame:
     """Yearly counts per region from its first to its last year (empty years
     as 0) with the previous year's count and the change in percent."""
-    rows = fact_with(wh, ["sk_tempo", "sk_local"], time_cols=["ano"], place_cols=["regiao"])
-    yearly = _count(rows, ["regiao", "ano"])
+    rows = tally(wh, time_cols=["ano"], place_cols=["regiao"])
+    yearly = _sum_by(rows, ["regiao", "ano"])
     spans = yearly.groupBy("regiao").agg(F.min("ano").alias("lo"), F.max("ano").alias("hi"))
     years = spans.select("regiao", F.explode(F.sequence("lo", "hi")).alias("ano"))
     series = years.join(yearly, ["regiao", "ano"], "left").withColumn("qtd", F.coalesce("qtd", F.lit(0)))
@@ -264,11 +282,10 @@ def year_over_year_by_region(wh) -> DataFrame:
 
 def hotspot_cells_by_decade(wh, k: int = 10) -> DataFrame:
     """The k busiest one-degree cells (rounded half up) of each decade."""
-    rows = fact_with(wh, ["sk_tempo", "latitude", "longitude"], time_cols=["ano"]).where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    cells = rows.select((F.floor(F.col("ano") / 10) * 10).cast("int").alias("decada"),
-                        F.round("latitude", 0).alias("lat_r"), F.round("longitude", 0).alias("lon_r"))
-    counted = _count(cells, ["decada", "lat_r", "lon_r"])
+    rows = tally(wh, [F.round("latitude", 0).alias("lat_r"), F.round("longitude", 0).alias("lon_r")],
+                 time_cols=["ano"], where=F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    decade = (F.floor(F.col("ano") / 10) * 10).cast("int").alias("decada")
+    counted = _sum_by(rows.select(decade, "lat_r", "lon_r", N), ["decada", "lat_r", "lon_r"])
     w = Window.partitionBy("decada").orderBy(F.desc("qtd"), "lat_r", "lon_r")
     ranked = counted.withColumn("posicao", F.row_number().over(w)).where(F.col("posicao") <= k)
     return ranked.select("decada", "posicao", "lat_r", "lon_r", "qtd")
@@ -277,19 +294,19 @@ def hotspot_cells_by_decade(wh, k: int = 10) -> DataFrame:
 def report_lag_by_sighting_year(wh) -> DataFrame:
     """Per sighting year: count, exact median, mean and 0.9 quantile of the
     report lag in days (NULL lags ignored)."""
-    rows = fact_with(wh, ["sk_tempo", "lag_reporte_dias"], time_cols=["ano"]).where(
-        F.col("lag_reporte_dias").isNotNull())
-    q = F.percentile(F.col("lag_reporte_dias"), [0.5, 0.9])
-    return rows.groupBy("ano").agg(F.count(F.lit(1)).alias("n"), q.alias("q"),
-                                   F.avg("lag_reporte_dias").alias("media")).select(
+    rows = tally(wh, ["lag_reporte_dias"], time_cols=["ano"], where=F.col("lag_reporte_dias").isNotNull())
+    lag = F.col("lag_reporte_dias")
+    q = F.percentile(lag, [0.5, 0.9], F.col(N))
+    mean = F.sum(lag.cast("bigint") * F.col(N)) / F.sum(N)
+    return rows.groupBy("ano").agg(_total("n"), q.alias("q"), mean.alias("media")).select(
         "ano", "n", F.col("q")[0].alias("mediana"), "media", F.col("q")[1].alias("p90"))
 
 
 def peak_hour_by_shape_group(wh) -> DataFrame:
     """Per shape group, the hour with the most reports (ties to the lower
     hour), its count, the group total and its share."""
-    rows = fact_with(wh, ["sk_tempo", "sk_formato"], time_cols=["hora"], shape_cols=["grupo_formato"])
-    hourly = _count(rows, ["grupo_formato", "hora"])
+    rows = tally(wh, time_cols=["hora"], shape_cols=["grupo_formato"])
+    hourly = _sum_by(rows, ["grupo_formato", "hora"])
     peak = F.max_by(F.struct("hora", "qtd"), F.struct("qtd", -F.col("hora")))
     agg = hourly.groupBy("grupo_formato").agg(peak.alias("p"), F.sum("qtd").alias("total"))
     return agg.select("grupo_formato", F.col("p.hora").alias("hora_pico"), F.col("p.qtd").alias("qtd_pico"),
@@ -299,15 +316,15 @@ def peak_hour_by_shape_group(wh) -> DataFrame:
 
 def suspicious_duration_share_by_country(wh) -> DataFrame:
     """Per country: reports, reports with a duration above a day, and share."""
-    rows = fact_with(wh, ["sk_local", "duracao_suspeita"], place_cols=["pais"])
-    agg = rows.groupBy("pais").agg(F.count(F.lit(1)).alias("total"),
-                                   F.count_if(F.col("duracao_suspeita")).alias("suspeitas"))
+    rows = tally(wh, ["duracao_suspeita"], place_cols=["pais"])
+    agg = rows.groupBy("pais").agg(_total("total"), F.sum(F.when(F.col("duracao_suspeita"), F.col(N)).otherwise(0))
+                                   .cast("bigint").alias("suspeitas"))
     return agg.withColumn("pct", F.round(F.lit(100.0) * F.col("suspeitas") / F.col("total"), 2))
 
 
 def top_places(wh, k: int = 20) -> DataFrame:
     """The k places with the most reports, with their region."""
-    counted = _count(_fact(wh, "sk_local"), ["sk_local"])
+    counted = _sum_by(tally(wh, ["sk_local"]), ["sk_local"])
     places = wh["dim_local"].select("sk_local", "cidade", "estado", "pais", "regiao")
     top = counted.join(places, "sk_local").orderBy(F.desc("qtd"), "cidade", "estado", "pais").limit(k)
     w = Window.orderBy(F.desc("qtd"), "cidade", "estado", "pais")  # over k rows
@@ -317,8 +334,8 @@ def top_places(wh, k: int = 20) -> DataFrame:
 
 def reports_by_year_region(wh) -> DataFrame:
     """Reports per (year, region) and each region's share of its year."""
-    rows = fact_with(wh, ["sk_tempo", "sk_local"], time_cols=["ano"], place_cols=["regiao"])
-    counted = _count(rows, ["ano", "regiao"])
+    rows = tally(wh, time_cols=["ano"], place_cols=["regiao"])
+    counted = _sum_by(rows, ["ano", "regiao"])
     total = F.sum("qtd").over(Window.partitionBy("ano"))
     return counted.withColumn("pct_do_ano", F.round(F.lit(100.0) * F.col("qtd") / total, 2))
 
@@ -327,10 +344,10 @@ def launch_offset_distribution(wh, days: int = 30) -> DataFrame:
     """Reports per day offset (report date minus launch date) from -days to
     +days, for reports with a nearest launch; every offset present."""
     launches = broadcast_if_small(wh["dim_evento_espacial"].select("sk_evento_espacial", "data_lancamento"))
-    rows = fact_with(wh, ["sk_tempo", "sk_evento_espacial"], time_cols=["data_completa"]).join(
-        launches, "sk_evento_espacial")
-    counted = _count(rows.select(F.datediff(F.to_date("data_completa"), "data_lancamento").alias("offset_dias")),
-                     ["offset_dias"])
+    rows = tally(wh, ["sk_evento_espacial"], time_cols=["data_completa"],
+                 where=F.col("sk_evento_espacial").isNotNull()).join(launches, "sk_evento_espacial")
+    offset = F.datediff(F.to_date("data_completa"), "data_lancamento").alias("offset_dias")
+    counted = _sum_by(rows.select(offset, N), ["offset_dias"])
     offsets = wh[FACT].sparkSession.range(-days, days + 1).select(F.col("id").cast("int").alias("offset_dias"))
     return offsets.join(counted, "offset_dias", "left").select(
         "offset_dias", F.coalesce("qtd", F.lit(0)).cast("bigint").alias("qtd"))

@@ -16,7 +16,8 @@ from skyledger import schemas
 from skyledger.plans import analytics as q
 from skyledger.plans import quality
 from skyledger.plans.staging import outlier_counts, quarantine_reasons, type_reports, distinct_lines
-from skyledger.plans.warehouse import Warehouse, key_coverage, refresh_warehouse, table_counts
+from skyledger.plans import warehouse as wh_plans
+from skyledger.plans.warehouse import Warehouse
 from skyledger.session import checkpoint_dir
 from skyledger.sources.raw import read_raw
 
@@ -32,7 +33,7 @@ def warehouse_location(spark: SparkSession, raw_dir: str) -> tuple[str, str]:
 def refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Full refresh of the warehouse of ``raw_dir``; table counts."""
     database, root = warehouse_location(spark, raw_dir)
-    counts = refresh_warehouse(spark, raw_dir, database, root)
+    counts = wh_plans.refresh_warehouse(spark, raw_dir, database, root)
     _WAREHOUSES[(spark.sparkContext.applicationId, raw_dir)] = Warehouse(spark, database, root)
     return counts
 
@@ -88,7 +89,7 @@ def build_fato_avistamento(spark, raw_dir):
     return warehouse(spark, raw_dir)["fato_avistamento"]
 
 
-def refresh_warehouse_job(spark, raw_dir):
+def refresh_warehouse(spark, raw_dir):
     """Rebuild every table from the raw folder; (tabela, qtd, vazia)."""
     return refresh(spark, raw_dir)
 
@@ -221,16 +222,16 @@ def top_climate_cells(spark, raw_dir):
 
 # -- quality checks --------------------------------------------------------
 
-def table_counts_job(spark, raw_dir):
-    return table_counts(warehouse(spark, raw_dir))
+def table_counts(spark, raw_dir):
+    return wh_plans.table_counts(warehouse(spark, raw_dir))
 
 
 def orphan_report(spark, raw_dir):
     return quality.orphan_report(warehouse(spark, raw_dir))
 
 
-def key_coverage_job(spark, raw_dir):
-    return key_coverage(warehouse(spark, raw_dir)["fato_avistamento"])
+def key_coverage(spark, raw_dir):
+    return wh_plans.key_coverage(warehouse(spark, raw_dir)["fato_avistamento"])
 
 
 def fact_quality_profile(spark, raw_dir):
