@@ -259,3 +259,120 @@ def interest_month_conflicts(spark, raw_dir):
 
 def quarantine_bad_reports(spark, raw_dir):
     return quarantine_reasons(read_raw(spark, raw_dir, "sighting_reports"))
+
+
+# -- spatial ---------------------------------------------------------------
+
+def nearest_airport_per_report(spark, raw_dir):
+    from skyledger.plans.places import nearest_airport_per_report as run
+    return run(warehouse(spark, raw_dir)["staging"], read_raw(spark, raw_dir, "airport_sites"))
+
+
+def sites_within_radius_per_place(spark, raw_dir):
+    from skyledger.plans.places import sites_within_radius_per_place as run
+    return run(warehouse(spark, raw_dir)["dim_local"], read_raw(spark, raw_dir, "airport_sites"))
+
+
+def place_proximity_components(spark, raw_dir):
+    from skyledger.plans.places import proximity_components
+    return proximity_components(warehouse(spark, raw_dir)["dim_local"])
+
+
+# -- sketches, samples, duplicates -----------------------------------------
+
+def approx_distinct_places_by_year(spark, raw_dir):
+    from skyledger.plans import sketches
+    return sketches.approx_distinct_places_by_year(warehouse(spark, raw_dir)["staging"])
+
+
+def approx_duration_quantiles(spark, raw_dir):
+    from skyledger.plans import sketches
+    return sketches.approx_duration_quantiles(warehouse(spark, raw_dir)["staging"])
+
+
+def approx_top_places(spark, raw_dir):
+    from skyledger.plans import sketches
+    return sketches.frequent_places(warehouse(spark, raw_dir)["staging"])
+
+
+def sample_reports_bernoulli(spark, raw_dir):
+    from skyledger.plans import sketches
+    return sketches.sample_rows(warehouse(spark, raw_dir)["staging"], 0.01, seed=42)
+
+
+def content_duplicate_reports(spark, raw_dir):
+    from skyledger.plans import sketches
+    return sketches.content_duplicates(warehouse(spark, raw_dir)["staging"])
+
+
+# -- JSON sources ----------------------------------------------------------
+
+def explode_pageview_responses(spark, raw_dir):
+    """Monthly page-view rows of the landed responses, written as a table."""
+    from skyledger.sources.json_sources import explode_pageviews
+    wh = warehouse(spark, raw_dir)
+    wh.write_table("visualizacoes_paginas", explode_pageviews(read_raw(spark, raw_dir, "pageview_responses")))
+    return wh["visualizacoes_paginas"]
+
+
+def parse_extra_reports(spark, raw_dir):
+    """Typed complementary reports; malformed lines go to a quarantine table."""
+    from skyledger.plans.ingest import parse_extra_reports as parse
+    wh = warehouse(spark, raw_dir)
+    parsed, bad = parse(read_raw(spark, raw_dir, "extra_report_lines"))
+    wh.write_table("quarentena_relatos_extras", bad)
+    return parsed
+
+
+def merge_complementary_reports(spark, raw_dir):
+    """Staging plus the complementary reports, upserted by (fonte, line_no)
+    into a stored combined staging table."""
+    from skyledger.plans.ingest import MERGED_COLUMNS, merge_by_key, parse_extra_reports as parse, stage_extra_reports
+    wh = warehouse(spark, raw_dir)
+    table = "staging_combinada"
+    if not wh.exists(table):
+        wh.write_table(table, wh["staging"].select(*MERGED_COLUMNS))
+    parsed, _ = parse(read_raw(spark, raw_dir, "extra_report_lines"))
+    merged = merge_by_key(wh[table], stage_extra_reports(parsed))
+    wh.write_table(table, merged)
+    return wh[table]
+
+
+def flatten_launch_pages(spark, raw_dir):
+    """One row per launch of the landed launch-API pages, nested objects
+    flattened to dotted columns."""
+    from skyledger.sources.json_sources import flatten_json_pages
+    return flatten_json_pages(read_raw(spark, raw_dir, "launch_pages"))
+
+
+# -- models ----------------------------------------------------------------
+
+def kmeans_report_hotspots(spark, raw_dir):
+    from skyledger.plans.models import kmeans_hotspots
+    return kmeans_hotspots(warehouse(spark, raw_dir)["staging"])
+
+
+def explain_monthly_reports_regression(spark, raw_dir):
+    from skyledger.plans.models import least_squares, regression_rows
+    wh = warehouse(spark, raw_dir)
+    return least_squares(regression_rows(q.monthly_reports_vs_interest(wh), wh["dim_evento_espacial"]))
+
+
+def forecast_monthly_reports(spark, raw_dir):
+    from skyledger.plans.models import seasonal_forecast
+    wh = warehouse(spark, raw_dir)
+    return seasonal_forecast(q.rolling_12_month_trend(wh).select("ano", "mes", "qtd"))
+
+
+# -- publishing ------------------------------------------------------------
+
+def export_warehouse(spark, raw_dir):
+    from skyledger.plans.publish import export_tables
+    wh = warehouse(spark, raw_dir)
+    return export_tables(wh.tables(), f"{wh.root}/exports")
+
+
+def publish_bi_views(spark, raw_dir):
+    from skyledger.plans.publish import publish_views
+    wh = warehouse(spark, raw_dir)
+    return publish_views(spark, wh.database, "public")

@@ -79,6 +79,20 @@ class Warehouse:
         table = next(t for t in ALL_TABLES if t.name == name)
         schemas.conform(df, table).write.insertInto(self.qualified(name), overwrite=True)
 
+    def write_table(self, name: str, df: DataFrame) -> None:
+        """Create (if absent) and replace a helper table with ``df``'s schema.
+
+        The input is checkpointed first, since it may read the table it
+        replaces (an upsert).
+        """
+        from skyledger.session import materialize
+
+        df = materialize(df)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) "
+                       f"USING parquet LOCATION '{self.root}/{name}'")
+        df.select(*self[name].columns).write.insertInto(self.qualified(name), overwrite=True)
+
     def empty(self, name: str) -> None:
         """Remove all rows, keeping the table definition."""
         table = next(t for t in ALL_TABLES if t.name == name)
