@@ -54,7 +54,7 @@ def _candidates(points: DataFrame, sites: DataFrame, h: float) -> DataFrame:
 
 def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: str,
                  point_lat: str, point_lon: str, site_lat: str, site_lon: str,
-                 site_cols=(), start_km: float = 50.0, growth: float = 4.0) -> DataFrame:
+                 site_cols=(), start_km: float = 100.0, growth: float = 4.0) -> DataFrame:
     """Exact nearest site of every point by haversine distance, no distance
     limit; ties go to the smaller ``site_id``.
 
@@ -63,7 +63,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
     candidate is closer than the cube side (no site outside the neighbourhood
     can beat it) and retries the rest with cubes ``growth`` times larger;
     once the side reaches 2 every site is a neighbour, so the search ends
-    after a few rounds. Accepted rows are checkpointed per round.
+    after a few rounds. The points and each round's accepted rows are
+    checkpointed, so later rounds never recompute earlier ones.
     """
     site_cols = [c for c in site_cols if c not in (site_id,)]
     pts = _with_vector(
@@ -74,11 +75,19 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
         sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
         .select(F.col(site_id).alias("__sid"), F.col(site_lat).alias("s_lat"),
                 F.col(site_lon).alias("s_lon"), *site_cols), "s_lat", "s_lon", "s_")
+    pts = materialize(pts)
+    total = pts.count()
     h = chord_for_km(start_km)
     accepted = []
-    remaining = pts
-    while True:
+    resolved = 0
+    while total:
         last = h >= 2.0
+        remaining = pts
+        if accepted:
+            done = accepted[0].select("__pid")
+            for part in accepted[1:]:
+                done = done.unionByName(part.select("__pid"))
+            remaining = pts.join(done, "__pid", "left_anti")
         cand = _candidates(remaining, sts, h)
         best = cand.groupBy("__pid").agg(F.min_by(
             F.struct("__sid", *site_cols, "__km", "__chord"),
@@ -89,12 +98,15 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
             best = best.where(F.col("__chord") < F.lit(h * (1 - 1e-9)))
         best = materialize(best.drop("__chord"))
         accepted.append(best)
-        if last:
-            break
-        remaining = materialize(remaining.join(best.select("__pid"), "__pid", "left_anti"))
-        if remaining.isEmpty():
+        resolved += best.count()
+        if last or resolved >= total:
             break
         h = min(h * growth, 2.0)
+    if not accepted:
+        return sts.sparkSession.createDataFrame(
+            [], pts.select(F.col("__pid").alias(point_id)).schema).select(
+            point_id, F.lit(None).alias(site_id), *[F.lit(None).alias(c) for c in site_cols],
+            F.lit(None).cast("double").alias("distance_km"))
     out = accepted[0]
     for part in accepted[1:]:
         out = out.unionByName(part)

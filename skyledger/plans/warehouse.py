@@ -78,6 +78,24 @@ class Warehouse:
         """Replace a table's rows with ``df`` (DDL columns, by position)."""
         table = next(t for t in ALL_TABLES if t.name == name)
         schemas.conform(df, table).write.insertInto(self.qualified(name), overwrite=True)
+        self.refresh(name)
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Append ``df`` (DDL columns, by position) to a table."""
+        table = next(t for t in ALL_TABLES if t.name == name)
+        schemas.conform(df, table).write.insertInto(self.qualified(name))
+        self.refresh(name)
+
+    def refresh(self, name: str | None = None) -> None:
+        """Drop cached file listings of one table (or all), e.g. after another
+        session, such as a streaming micro-batch, wrote to it."""
+        for n in [name] if name else [t.name for t in self.spark.catalog.listTables(self.database)]:
+            if self.exists(n):
+                self.spark.catalog.refreshTable(self.qualified(n))
+
+    def in_session(self, spark: SparkSession) -> "Warehouse":
+        """The same warehouse seen from another session."""
+        return Warehouse(spark, self.database, self.root)
 
     def write_table(self, name: str, df: DataFrame) -> None:
         """Create (if absent) and replace a helper table with ``df``'s schema.
@@ -92,6 +110,7 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) "
                        f"USING parquet LOCATION '{self.root}/{name}'")
         df.select(*self[name].columns).write.insertInto(self.qualified(name), overwrite=True)
+        self.refresh(name)
 
     def empty(self, name: str) -> None:
         """Remove all rows, keeping the table definition."""
