@@ -54,3 +54,17 @@ def lag_days(start: Column, end_date: Column) -> Column:
     """
     past_midnight = (F.hour(start) > 0) | (F.minute(start) > 0) | (F.second(start) > 0)
     return F.datediff(end_date, F.to_date(start)) - F.when(past_midnight, 1).otherwise(0)
+
+
+def hours_since(col: Column, start: str) -> Column:
+    """Whole hours from ``start`` (``yyyy-MM-dd HH:mm:ss``) to a TIMESTAMP_NTZ,
+    computed from calendar fields, so no session time zone (and no daylight
+    saving) is involved."""
+    base = F.lit(start).cast("timestamp_ntz")
+    days = F.datediff(F.to_date(col), F.to_date(base))
+    return days * 24 + (F.hour(col) - F.hour(base))
+
+
+def year_month(col: Column) -> Column:
+    """``yyyyMM`` text of a date or TIMESTAMP_NTZ, from its calendar fields."""
+    return F.format_string("%04d%02d", F.year(col), F.month(col))

@@ -92,7 +92,7 @@ def join_monthly_series(df: DataFrame, series: DataFrame, ts: str, month_col: st
         right = right.where(F.col(c) == v)
     if cols:
         right = right.select(month_col, *cols)
-    left = df.withColumn("__ym", F.date_format(F.col(ts), "yyyyMM"))
+    left = df.withColumn("__ym", F.format_string("%04d%02d", F.year(F.col(ts)), F.month(F.col(ts))))
     right = right.withColumnRenamed(month_col, "__ym")
     return left.join(right, "__ym", "left").drop("__ym")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import vocab
+from skyledger.functions.dates import year_month
 from skyledger.operators.aggregates import describe_column, histogram
 from skyledger.operators.joins import broadcast_if_small
 
@@ -183,7 +184,7 @@ def interest_series(dim_interest: DataFrame, lang: str = "en",
 def monthly_report_counts(wh) -> DataFrame:
     """(ano_mes, qtd): fact rows per sighting month, months with reports only."""
     rows = tally(wh, time_cols=["data_completa"])
-    return _sum_by(rows.select(F.date_format("data_completa", "yyyyMM").alias("ano_mes"), N), ["ano_mes"])
+    return _sum_by(rows.select(year_month(F.col("data_completa")).alias("ano_mes"), N), ["ano_mes"])
 
 
 def _views_by_month(dim_interest: DataFrame, keys=("termo", "idioma")) -> DataFrame:

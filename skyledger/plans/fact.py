@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.dates import hours_since, year_month
 from skyledger.operators.joins import (broadcast_if_small, join_grid_month, join_nearest_date)
 from skyledger.operators.keys import assign_surrogate_key
 from skyledger.plans.dimensions import CALENDAR_END, CALENDAR_START, PLACE
@@ -49,7 +50,7 @@ def build_fact(staging: DataFrame, dim_local: DataFrame, dim_shape: DataFrame, d
     start = F.lit(calendar_start).cast("timestamp_ntz")
     end = F.lit(calendar_end).cast("timestamp_ntz")
     facts = (staging.where(F.col("data_completa").between(start, end))
-             .withColumn("sk_tempo", (F.timestamp_diff("HOUR", start, F.col("data_completa")) + 1).cast("int")))
+             .withColumn("sk_tempo", (hours_since(F.col("data_completa"), calendar_start) + 1).cast("int")))
 
     places = place_keys(dim_local, dim_airport) if dim_airport is not None else \
         dim_local.select("sk_local", *PLACE).withColumn("sk_aeroporto", F.lit(None).cast("int"))
@@ -65,7 +66,7 @@ def build_fact(staging: DataFrame, dim_local: DataFrame, dim_shape: DataFrame, d
         for c, v in flt.items():
             series = series.where(F.col(c) == v)
         series = broadcast_if_small(series.select(F.col("ano_mes").alias("__ym"), "sk_interesse_cultural"))
-        facts = (facts.withColumn("__ym", F.date_format("data_completa", "yyyyMM"))
+        facts = (facts.withColumn("__ym", year_month(F.col("data_completa")))
                  .join(series, "__ym", "left").drop("__ym"))
     else:
         facts = facts.withColumn("sk_interesse_cultural", F.lit(None).cast("int"))

@@ -61,3 +61,18 @@ def test_haversine_across_antimeridian(spark):
 def test_round_exact_uses_binary_value(spark):
     got = _one_col(spark, [2.675, 0.125, 1.005, -2.675], lambda c: round_exact(c, 2), "double")
     assert got == [round(2.675, 2), round(0.125, 2), round(1.005, 2), round(-2.675, 2)]
+
+
+def test_hours_since_ignores_session_time_zone(spark):
+    from skyledger.functions.dates import hours_since, year_month
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        values = [dt.datetime(2000, 7, 1, 0, 0), dt.datetime(2021, 3, 14, 2, 0), dt.datetime(1900, 1, 1, 0, 0)]
+        df = spark.createDataFrame([(v,) for v in values], "v timestamp_ntz")
+        got = df.select(hours_since(F.col("v"), "1900-01-01 00:00:00").alias("h"), year_month(F.col("v")).alias("m")).collect()
+        base = dt.datetime(1900, 1, 1)
+        assert [r.h for r in got] == [int((v - base).total_seconds() // 3600) for v in values]
+        assert [r.m for r in got] == ["200007", "202103", "190001"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
