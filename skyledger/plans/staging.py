@@ -21,10 +21,17 @@ MAX_DURATION_S = 86400
 MAX_LAG_DAYS = 36500
 
 
-def distinct_lines(raw: DataFrame, key: str = "line_no") -> DataFrame:
-    """One row per line: re-delivered lines repeat their key with identical
-    content, so any copy will do."""
-    return raw.dropDuplicates([key])
+# Raw columns staging reads; the free-text comments never leave the scan.
+STAGING_INPUT = ["line_no", "datetime", "city", "state", "country", "shape", "duration_seconds",
+                 "date_posted", "latitude", "longitude"]
+
+
+def distinct_lines(raw: DataFrame, cols=STAGING_INPUT) -> DataFrame:
+    """One row per line. A re-delivered line repeats its ``line_no`` with
+    identical content, so distinct rows are distinct lines; a hash
+    ``distinct`` aggregates map-side, where a keep-any-row de-duplication on
+    ``line_no`` would sort every line."""
+    return raw.select(*cols).distinct()
 
 
 def type_reports(lines: DataFrame) -> DataFrame:

@@ -20,29 +20,42 @@ def duckdb_rows(raw_dir: str, name: str):
     return cols, rel.fetchall()
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return v
-
-
-def _key(row, digits):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", _norm(x, digits)) for x in row)
-
-
-def compare(spark_rows, duck_rows, digits: int = 6):
-    """Return a list of differences between two row multisets (empty if equal)."""
-    a = sorted((_key(tuple(r), digits) for r in spark_rows), key=repr)
-    b = sorted((_key(tuple(r), digits) for r in duck_rows), key=repr)
+def _sort_key(row):
+    # Floats are ordered coarsely so that last-bit differences (summation
+    # order) do not reorder rows; other values are ordered exactly.
+    out = []
+    for x in row:
+        if x is None:
+            out.append((0, ""))
+        elif isinstance(x, float):
+            out.append((1, "nan" if math.isnan(x) else f"{round(x, 3):.3f}"))
+        elif hasattr(x, "isoformat"):
+            out.append((2, x.isoformat()))
+        else:
+            out.append((3, repr(x)))
+    return out
+
+
+def _same(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    if isinstance(x, float) or isinstance(y, float):
+        return x is not None and y is not None and math.isclose(float(x), float(y), rel_tol=rel, abs_tol=rel)
+    return x == y
+
+
+def compare(spark_rows, duck_rows, rel: float = 1e-9):
+    """Differences between two row multisets (empty when equal): rows are
+    matched after sorting, doubles within a relative tolerance."""
+    a = sorted((tuple(r) for r in spark_rows), key=_sort_key)
+    b = sorted((tuple(r) for r in duck_rows), key=_sort_key)
     if len(a) != len(b):
         return [f"row count {len(a)} != {len(b)}"]
     diffs = []
     for x, y in zip(a, b):
-        if x != y:
+        if len(x) != len(y) or not all(_same(u, v, rel) for u, v in zip(x, y)):
             diffs.append(f"spark {x} != duckdb {y}")
             if len(diffs) > 5:
                 break
