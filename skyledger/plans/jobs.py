@@ -258,7 +258,11 @@ def interest_month_conflicts(spark, raw_dir):
 
 
 def quarantine_bad_reports(spark, raw_dir):
-    return quarantine_reasons(read_raw(spark, raw_dir, "sighting_reports"))
+    """Raw lines staging drops or partly nulls, with the reason, written to
+    their own table."""
+    wh = warehouse(spark, raw_dir)
+    wh.write_table("quarentena_relatos", quarantine_reasons(read_raw(spark, raw_dir, "sighting_reports")))
+    return wh["quarentena_relatos"]
 
 
 # -- spatial ---------------------------------------------------------------

@@ -10,6 +10,7 @@ older keys, and the next run yields exactly the tables of an uninterrupted run.
 """
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -119,7 +120,7 @@ class Warehouse:
 
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str, database: str, root: str,
-                      climate_top: int = 200) -> DataFrame:
+                      climate_top: int = 200, parallel_builds: int = 4) -> DataFrame:
     """Rebuild staging, the eight dimensions and the fact from the raw tables
     under ``raw_dir``; return (tabela, qtd, vazia) for the ten tables."""
     create_star_schema(spark, database, root)
@@ -131,24 +132,41 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, database: str, root: st
     log_outliers(observation)
     staging = wh["staging"]
 
-    wh.replace("dim_tempo", dims.build_dim_time(spark))
-    wh.replace("dim_local", dims.build_dim_place(staging))
-    wh.replace("dim_formato", dims.build_dim_shape(staging))
-    wh.replace("dim_fonte", dims.build_dim_source(spark))
-    climate, lookup = dims.build_dim_climate(staging, climate_top)
-    wh.replace("clima_lookup", lookup)
-    wh.replace("dim_clima", climate)
-    airport = dims.build_dim_airport(staging, read_raw(spark, raw_dir, "airport_sites"))
-    wh.replace("ponte_aeroporto", airport.select(*_BRIDGE_COLUMNS))
-    wh.replace("dim_aeroporto", airport)
-    wh.replace("dim_evento_espacial", dims.build_dim_launch(read_raw(spark, raw_dir, "launch_records")))
-    wh.replace("dim_interesse_cultural", dims.build_dim_interest(read_raw(spark, raw_dir, "pageview_responses")))
+    def place_dimension():
+        wh.replace("dim_local", dims.build_dim_place(staging))
+
+    def climate_dimension():
+        climate, lookup = dims.build_dim_climate(staging, climate_top)
+        wh.replace("clima_lookup", lookup)
+        wh.replace("dim_clima", climate)
+
+    def airport_dimension():
+        airport = dims.build_dim_airport(staging, read_raw(spark, raw_dir, "airport_sites"))
+        wh.replace("ponte_aeroporto", airport.select(*_BRIDGE_COLUMNS))
+        wh.replace("dim_aeroporto", airport)
+
+    builders = [
+        airport_dimension, place_dimension, climate_dimension,
+        lambda: wh.replace("dim_tempo", dims.build_dim_time(spark)),
+        lambda: wh.replace("dim_formato", dims.build_dim_shape(staging)),
+        lambda: wh.replace("dim_fonte", dims.build_dim_source(spark)),
+        lambda: wh.replace("dim_evento_espacial", dims.build_dim_launch(read_raw(spark, raw_dir, "launch_records"))),
+        lambda: wh.replace("dim_interesse_cultural",
+                           dims.build_dim_interest(read_raw(spark, raw_dir, "pageview_responses"))),
+    ]
+    # The dimensions are independent of each other: submit their jobs from
+    # a few threads so that small jobs overlap instead of queueing.
+    with ThreadPoolExecutor(max_workers=parallel_builds) as pool:
+        for future in [pool.submit(build) for build in builders]:
+            future.result()
 
     fact = build_fact(
         staging, wh["dim_local"], wh["dim_formato"], wh["dim_fonte"],
         dim_airport=wh["ponte_aeroporto"], dim_launch=wh["dim_evento_espacial"],
         dim_interest=wh["dim_interesse_cultural"], climate_lookup=wh["clima_lookup"])
     wh.replace(schemas.FACT, fact)
+    coverage = key_coverage(wh[schemas.FACT]).first()
+    log.info("fact: %s rows; with climate %s, launch %s, interest %s", *coverage)
     return table_counts(wh, ["staging"] + [t.name for t in schemas.STAR_TABLES], "qtd")
 
 

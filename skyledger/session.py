@@ -11,6 +11,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     from the checkpoint rather than from a different sample.
     """
     path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            spark.sparkContext.setCheckpointDir(configured)
+            path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "set a shared checkpoint folder first: "
