@@ -41,6 +41,11 @@ def top_k_groups(df: DataFrame, keys, k: int = 200, count_col: str = "qtd") -> D
     return counted.orderBy(F.desc(count_col), *[F.asc(k_) for k_ in keys]).limit(k)
 
 
+def sorted_listing(df: DataFrame, cols) -> DataFrame:
+    """Rows sorted by ``cols`` ascending, NULLs last (a global sort)."""
+    return df.orderBy(*[F.asc_nulls_last(c) for c in cols])
+
+
 def rank_groups(df: DataFrame, partition, order, name: str = "posicao", k: int | None = None) -> DataFrame:
     """Number rows 1.. within each partition (row_number); keep the first k."""
     w = Window.partitionBy(*partition).orderBy(*order)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger import vocab
 from skyledger.functions.dates import year_month
-from skyledger.operators.aggregates import describe_column, histogram
+from skyledger.operators.aggregates import describe_column, histogram, sorted_listing
 from skyledger.operators.joins import broadcast_if_small
 
 FACT = "fato_avistamento"
@@ -121,8 +121,7 @@ def shape_group_share(wh) -> DataFrame:
 
 def shape_listing(dim_shape: DataFrame) -> DataFrame:
     """The shape dimension sorted by group, normalised name and raw shape."""
-    return dim_shape.orderBy(*[F.asc_nulls_last(c) for c in
-                               ("grupo_formato", "shape_normalizado", "shape_original")])
+    return sorted_listing(dim_shape, ["grupo_formato", "shape_normalizado", "shape_original"])
 
 
 def preview_rows(df: DataFrame, n: int = 5, order=None) -> DataFrame:
@@ -230,39 +229,51 @@ def daily_report_spikes(wh, ratio: float = 3.0, min_count: int = 5, half_window:
     """Days whose count reaches ``ratio`` times the median of the 14
     surrounding days (7 before, 7 after; days without reports count 0).
 
-    The daily series spans the observed dates plus the window on each side,
-    so its size is bounded by the calendar; the window runs over it.
+    Each day's count is sent to the days that have it as a neighbour
+    (an explode over the offsets), and every day gathers its 14 neighbour
+    counts in a grouped aggregation: no window runs over the whole series.
     """
     rows = tally(wh, time_cols=["data_completa"])
     daily = _sum_by(rows.select(F.to_date("data_completa").alias("data"), N), ["data"])
-    span = daily.agg(F.min("data").alias("lo"), F.max("data").alias("hi"))
-    days = span.select(F.explode(F.sequence(F.date_sub("lo", half_window), F.date_add("hi", half_window))).alias("data"))
-    series = days.join(daily, "data", "left").withColumn("qtd", F.coalesce("qtd", F.lit(0)))
-    w = Window.orderBy("data").rowsBetween(-half_window, half_window)
-    around = series.withColumn("__w", F.collect_list("qtd").over(w))
-    # Drop the day itself (the middle of the frame), sort the 14 neighbours.
-    neighbours = F.array_sort(F.concat(F.slice("__w", 1, half_window), F.slice("__w", half_window + 2, half_window)))
-    median = (F.element_at(neighbours, half_window) + F.element_at(neighbours, half_window + 1)) / 2.0
-    out = around.where(F.col("qtd") > 0).withColumn("vizinhanca", median.cast("double"))
+    offsets = [o for o in range(-half_window, half_window + 1) if o != 0]
+    contributions = daily.select(
+        F.explode(F.array(*[F.lit(o) for o in offsets])).alias("__off"), F.col("data").alias("__from"), "qtd"
+    ).select(F.date_add("__from", F.col("__off")).alias("data"), F.col("qtd").alias("__q"))
+    neighbours = contributions.join(daily.select("data"), "data", "left_semi").groupBy("data").agg(
+        F.collect_list("__q").alias("__seen"))
+    size = 2 * half_window
+    # Days without reports contribute zeros: pad the sorted counts in front.
+    padded = F.concat(F.array_repeat(F.lit(0).cast("bigint"), F.lit(size) - F.size("__seen")),
+                      F.array_sort("__seen"))
+    median = (F.element_at(padded, half_window) + F.element_at(padded, half_window + 1)) / 2.0
+    out = daily.join(neighbours, "data", "left").withColumn(
+        "__seen", F.coalesce("__seen", F.array().cast("array<bigint>"))).withColumn(
+        "vizinhanca", median.cast("double"))
     return (out.where((F.col("qtd") >= min_count) & (F.col("qtd") >= F.lit(ratio) * F.col("vizinhanca")))
-            .select("data", F.col("qtd").cast("bigint").alias("qtd"), "vizinhanca",
+            .select("data", "qtd", "vizinhanca",
                     F.when(F.col("vizinhanca") != 0, F.col("qtd") / F.col("vizinhanca")).alias("razao")))
 
 
-def rolling_12_month_trend(wh) -> DataFrame:
+def rolling_12_month_trend(wh, months: int = 12) -> DataFrame:
     """Monthly counts from the first to the last sighting month (empty months
-    as 0) with the trailing twelve-month mean (NULL for the first 11)."""
+    as 0) with the trailing twelve-month mean (NULL for the first 11).
+
+    Every month's count is sent to the twelve months whose window holds it
+    and summed there, so the trailing sums need no window over the series.
+    """
     rows = tally(wh, time_cols=["ano", "mes"])
     monthly = _sum_by(rows.select((F.col("ano") * 12 + F.col("mes") - 1).alias("__m"), N), ["__m"])
     span = monthly.agg(F.min("__m").alias("lo"), F.max("__m").alias("hi"))
-    months = span.select(F.explode(F.sequence("lo", "hi")).alias("__m"))
-    series = months.join(monthly, "__m", "left").withColumn("qtd", F.coalesce("qtd", F.lit(0)))
-    w = Window.orderBy("__m")
-    trailing = F.avg("qtd").over(w.rowsBetween(-11, 0))
-    return series.select(
+    series = span.select(F.explode(F.sequence("lo", "hi")).alias("__m"), "lo").join(monthly, "__m", "left") \
+        .withColumn("qtd", F.coalesce("qtd", F.lit(0)).cast("bigint"))
+    spread = monthly.select(F.explode(F.sequence(F.col("__m"), F.col("__m") + (months - 1))).alias("__m"),
+                            F.col("qtd").alias("__q"))
+    trailing = spread.groupBy("__m").agg(F.sum("__q").alias("__sum"))
+    out = series.join(trailing, "__m", "left")
+    mean = F.coalesce("__sum", F.lit(0)) / F.lit(float(months))
+    return out.select(
         (F.floor(F.col("__m") / 12)).cast("int").alias("ano"), (F.col("__m") % 12 + 1).cast("int").alias("mes"),
-        F.col("qtd").cast("bigint").alias("qtd"),
-        F.when(F.row_number().over(w) >= 12, trailing).alias("media_12m"))
+        "qtd", F.when(F.col("__m") - F.col("lo") >= months - 1, mean).alias("media_12m"))
 
 
 def year_over_year_by_region(wh) -> DataFrame:

@@ -170,6 +170,17 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, database: str, root: st
     return table_counts(wh, ["staging"] + [t.name for t in schemas.STAR_TABLES], "qtd")
 
 
+def reload_table(df: DataFrame, table: str, spark: SparkSession | None = None) -> None:
+    """Idempotent full refresh of catalog table ``table`` (``db.name``): keep
+    the DDL columns in table order, cast to their types, and replace every
+    row. Missing DDL columns are filled with NULL."""
+    spark = spark or df.sparkSession
+    target = spark.table(table).schema
+    cols = [(df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target]
+    df.select(*cols).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+
+
 def table_counts(wh: Warehouse, names=None, count_col: str = "linhas") -> DataFrame:
     """Row count of each existing table, flagging empty ones."""
     names = names or [t.name for t in schemas.STAR_TABLES]

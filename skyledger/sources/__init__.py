@@ -1,5 +1,5 @@
 """Readers of the landed raw tables and writers of warehouse outputs."""
 
-from skyledger.sources.raw import read_raw, raw_path, scan_parquet, scan_csv, scan_jsonl
+from skyledger.sources.raw import read_raw, raw_path, scan_parquet, scan_csv, scan_jsonl, write_parquet
 
-__all__ = ["read_raw", "raw_path", "scan_parquet", "scan_csv", "scan_jsonl"]
+__all__ = ["read_raw", "raw_path", "scan_parquet", "scan_csv", "scan_jsonl", "write_parquet"]

@@ -71,3 +71,8 @@ def scan_jsonl(spark: SparkSession, path: str, schema) -> DataFrame:
     full = StructType(list(schema.fields) + [StructField("_corrupt_record", StringType())])
     return (spark.read.schema(full).option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
+
+
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Save a stage as Parquet, replacing the previous output at ``path``."""
+    df.write.mode("overwrite").parquet(path)
