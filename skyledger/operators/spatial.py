@@ -8,7 +8,6 @@ vectors have no seam at the antimeridian and no singularity at the poles.
 """
 
 import itertools
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -10,7 +10,6 @@ folder the cluster names), then read as tables.
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.plans import analytics as q

@@ -1,7 +1,7 @@
 """Fixed vocabularies of the warehouse: country names, regions, shapes, weekdays.
 
-These values are part of the data contract of the warehouse (codes and labels
-stored in its tables), so they are stated here literally, in natural order.
+These values are stored in the warehouse's tables as codes and labels, so they
+are stated here literally, in natural order.
 """
 
 # Country names searched, in this order, inside a city's trailing parenthesis

@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-from skyledger.plans import sql as reference
+from skyledger.plans import sql as statements
 
 TABLES = ["sighting_reports", "extra_report_lines", "airport_sites", "launch_records",
           "pageview_responses", "launch_pages"]
@@ -15,7 +15,7 @@ def duckdb_rows(raw_dir: str, name: str):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{raw_dir}/{t}.parquet')")
-    rel = con.execute(reference.statement(name))
+    rel = con.execute(statements.statement(name))
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
 

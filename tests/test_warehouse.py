@@ -5,9 +5,9 @@ import pytest
 
 from oracle import compare, duckdb_rows
 from skyledger.plans import jobs
-from skyledger.plans import sql as reference
+from skyledger.plans import sql as statements
 
-NAMES = reference.names()
+NAMES = statements.names()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
