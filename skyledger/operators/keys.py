@@ -37,11 +37,11 @@ def assign_surrogate_key(df: DataFrame, name: str, order, *, partitions: int | N
         key = F.row_number().over(Window.orderBy(*cols)).cast(dtype)
         return df.select(key.alias(name), *df.columns)
 
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions (coalescing small ones); positions are taken afterwards.
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     positioned = materialize(
-        df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-        .withColumn(_POS, F.monotonically_increasing_id()))
+        ranged.sortWithinPartitions(*cols).withColumn(_POS, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(_POS), _POS_BITS)
     counts = dict(positioned.groupBy(part.alias("p")).count().collect())
     if not counts:

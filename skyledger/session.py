@@ -1,7 +1,11 @@
 """Session-level helpers: the reliable checkpoint folder and lineage cuts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
@@ -17,9 +21,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(configured)
             path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "set a shared checkpoint folder first: "
-            "spark.sparkContext.setCheckpointDir(<folder on the cluster file system>)")
+        # Neither is set: use a folder under the session's SQL warehouse
+        # directory, which a cluster keeps on shared storage.
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        log.warning("no checkpoint folder set; using %s/_checkpoints", base)
+        spark.sparkContext.setCheckpointDir(f"{base.rstrip('/')}/_checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path
 
 

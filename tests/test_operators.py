@@ -90,8 +90,8 @@ def test_top_k_ties_go_to_lower_key(spark):
 
 def test_surrogate_keys_dense_and_independent_of_partitions(spark):
     df = spark.range(0, 500).select(((F.col("id") * 7919) % 500).alias("v"))
-    for parts in (1, 3, 17):
-        keyed = assign_surrogate_key(df.repartition(parts), "sk", ["v"], partitions=parts)
+    for parts in (1, 3, 17, None):
+        keyed = assign_surrogate_key(df.repartition(parts or 5), "sk", ["v"], partitions=parts)
         rows = keyed.collect()
         assert sorted(r.sk for r in rows) == list(range(1, 501))
         assert all(r.sk == r.v + 1 for r in rows)
