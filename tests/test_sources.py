@@ -43,7 +43,7 @@ def test_write_parquet_replaces_and_scan_prunes(spark):
 
 def test_reload_table_is_idempotent_and_fills_missing_columns(spark):
     folder = tempfile.mkdtemp(prefix="run-")
-    spark.sql("CREATE DATABASE IF NOT EXISTS reload_test")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS reload_test LOCATION '{folder}/db'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS reload_test.t (a INT, b STRING, c DOUBLE) USING parquet "
               f"LOCATION '{folder}/t'")
     df = spark.createDataFrame([(1, "x", 9)], "a long, b string, extra int")
