@@ -378,4 +378,4 @@ def export_warehouse(spark, raw_dir):
 def publish_bi_views(spark, raw_dir):
     from skyledger.plans.publish import publish_views
     wh = warehouse(spark, raw_dir)
-    return publish_views(spark, wh.database, "public")
+    return publish_views(spark, wh.database, "public", location=f"{wh.root}/_public")

@@ -47,10 +47,13 @@ def read_export_csv(spark: SparkSession, path: str, table: schemas.TableDef) ->
             .option("escape", '"').option("multiLine", True).csv(path))
 
 
-def publish_views(spark: SparkSession, source_db: str, target: str = "public", tables=None) -> DataFrame:
-    """Create ``target`` if absent and one view per star table, named as the
-    table, selecting all its columns; (esquema, visao, qtd)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target}`")
+def publish_views(spark: SparkSession, source_db: str, target: str = "public", tables=None,
+                  location: str | None = None) -> DataFrame:
+    """Create ``target`` if absent (at ``location`` when given) and one view
+    per star table, named as the table, selecting all its columns;
+    (esquema, visao, qtd)."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target}`{where}")
     parts = []
     for name in tables or [t.name for t in schemas.STAR_TABLES]:
         spark.sql(f"CREATE OR REPLACE VIEW `{target}`.`{name}` AS SELECT * FROM `{source_db}`.`{name}`")
