@@ -27,3 +27,15 @@ def test_queries_prune_columns_at_the_scan(spark, data_dir):
     plan = _plan(df)
     assert "ReadSchema: struct<sk_tempo:int>" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_queries_count_the_fact_before_shuffling(spark, data_dir):
+    raw = f"{data_dir}/sf0.001"
+    for job in (jobs.reports_by_year, jobs.top_countries, jobs.peak_hour_by_shape_group):
+        df = job(spark, raw)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        fact_scan = plan.index("fato_avistamento")
+        # The partial count sits directly above the fact scan, below any exchange.
+        below_scan = plan[:fact_scan]
+        assert "partial_count" in below_scan[below_scan.rfind("Exchange"):]
