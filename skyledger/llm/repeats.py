@@ -109,6 +109,9 @@ def _without(window: int, names: list[str], tidy: bool):
             total = len(words.hash)
             edge = np.zeros(total + 1, np.int64)
             first, n = _ranges(batch, "_repeats", words)
+            if batch["_known"].null_count or not batch["_known"].true_count == len(batch):
+                ours = batch["_known"].to_numpy(zero_copy_only=False)[words.row[first]] if len(first) else np.zeros(0, bool)
+                first, n = first[ours], n[ours]
             at, _, again = _repeated_within(words, window)
             first, n = np.concatenate([first, at[again]]), np.concatenate([n, np.ones(again.sum(), np.int64)])
             np.add.at(edge, first, 1)
@@ -156,22 +159,29 @@ def remove_repeats(docs: DataFrame, window: int = 20, tidy: bool = True) -> Data
     if window < _PIECE:
         raise ValueError(f"window must be {_PIECE} words at least")
     docs = docs.drop("n_words", "n_removed")
-    keyed = docs.select("doc_id", "text").where("doc_id is not null")
-    seeds = keyed.mapInArrow(_seed_rows(window), "anchor long, doc_id long, at int, n int, context long")
+    seeds = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
+        _seed_rows(window), "anchor long, doc_id long, at int, n int, context long")
     shared = seeds.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
         F.min("context").alias("low"), F.max("context").alias("high")).where("first < last").select(
         "anchor", "first", (F.col("low") == F.col("high")).alias("agreed"))
     found = seeds.join(shared, "anchor").where("not agreed or doc_id > first")
+
+    def listed(ranges: DataFrame, name: str) -> DataFrame:
+        return ranges.groupBy(F.coalesce("doc_id", F.lit(0)).alias("_key")).agg(
+            F.collect_list(F.struct("at", "n")).alias(name))
+
+    # Both joins below take the texts with the same columns and a key that is never null, so that Spark
+    # shuffles the texts once and uses them twice. Texts without doc_id have a sign of their own.
+    texts = docs.withColumn("_key", F.coalesce("doc_id", F.lit(0))).withColumn("_known", F.col("doc_id").isNotNull())
     whole = found.where("agreed").select("doc_id", "at", "n")
-    differ = found.where("not agreed").groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", "n")).alias("_open"))
-    windows = keyed.join(differ, "doc_id").mapInArrow(_window_rows(window), "window long, doc_id long, at int")
+    windows = texts.join(listed(found.where("not agreed"), "_open"), "_key").mapInArrow(
+        _window_rows(window), "window long, doc_id long, at int").where("doc_id is not null")
     known = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
         "first < last").select("window", "first")
     single = windows.join(known, "window").where("doc_id > first").select("doc_id", "at", F.lit(1).alias("n"))
-    repeats = whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("_repeats"))
+    repeats = listed(whole.union(single), "_repeats")
     names = [c for c in docs.columns] + ["n_words", "n_removed"]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] +
                        ["n_words long", "n_removed long"])
-    return docs.join(repeats, "doc_id", "left").mapInArrow(_without(window, names, tidy), schema)
+    return texts.join(repeats, "_key", "left").mapInArrow(_without(window, names, tidy), schema)
