@@ -1,9 +1,8 @@
 """Join operators: required and optional dimension keys, nearest date,
 grid lookup and orphan detection.
 
-Dimension sides are broadcast only after their row count has been checked
-against a bound (``broadcast_if_small``); otherwise Spark's shuffle join runs,
-and adaptive execution splits skewed keys.
+No side is marked for broadcast: Spark chooses by the sizes it knows, and
+adaptive execution corrects the choice at run time and splits skewed keys.
 """
 
 from functools import reduce
@@ -11,46 +10,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def estimated_bytes(df: DataFrame, rows: int) -> int:
-    """Upper-end size of ``rows`` rows of ``df`` in a broadcast hash table:
-    each column's default size plus per-row overhead."""
-    width = sum(_TYPE_BYTES.get(f.dataType.typeName(), 64) for f in df.schema.fields)
-    return rows * (width + 16)
-
-
-# Bytes per value by type name; text and nested values use a generous guess.
-_TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "long": 8, "float": 4, "double": 8,
-               "date": 4, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16, "string": 32}
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its estimated size is at most
-    ``max_bytes`` (default: the session's autoBroadcastJoinThreshold).
-
-    The row count is an action; callers pass written tables, whose count
-    comes from Parquet metadata, or small derived ones. Otherwise ``df`` is
-    returned as is and Spark shuffles (adaptive execution may still
-    broadcast it once the real size is known).
-    """
-    if max_bytes is None:
-        conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-        max_bytes = _parse_bytes(conf)
-    if max_bytes is None or max_bytes <= 0:
-        return df
-    return F.broadcast(df) if estimated_bytes(df, df.count()) <= max_bytes else df
-
-
-def _parse_bytes(text: str) -> int | None:
-    text = str(text).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
-            return int(text[: -len(suffix)]) * units[suffix]
-    try:
-        return int(text)
-    except ValueError:
-        return None
-
 
 def join_required_key(df: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
     """Equi-join to a dimension; unmatched rows disappear."""
@@ -117,7 +76,7 @@ def join_nearest_date(df: DataFrame, events: DataFrame, left_on: str, right_on:
                       key_col: str, days: int = 30) -> DataFrame:
     """Left range join: each row gets the key of the event nearest its calendar
     date within +-``days`` inclusive (ties: earlier date, then lower key)."""
-    by_day = broadcast_if_small(nearest_date_table(events, right_on, key_col, days))
+    by_day = nearest_date_table(events, right_on, key_col, days)
     left = df.withColumn("__dia", F.to_date(F.col(left_on)))
     return left.join(by_day, "__dia", "left").drop("__dia")
 
@@ -138,9 +97,9 @@ def join_grid_month(df: DataFrame, lookup: DataFrame | None, ts: str = "data_com
     fn = F.bround if consistent_rounding else F.round
     left = df.withColumns({"__lat_r": fn(F.col(lat), 0), "__lon_r": fn(F.col(lon), 0),
                            "__mes": F.month(F.col(ts))})
-    right = broadcast_if_small(lookup.select(
+    right = lookup.select(
         F.col("lat_r").alias("__lat_r"), F.col("lon_r").alias("__lon_r"),
-        F.col("mes").alias("__mes"), F.col(key)))
+        F.col("mes").alias("__mes"), F.col(key))
     return left.join(right, ["__lat_r", "__lon_r", "__mes"], "left").drop("__lat_r", "__lon_r", "__mes")
 
 

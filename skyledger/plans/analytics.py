@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger import vocab
 from skyledger.functions.dates import year_month
 from skyledger.operators.aggregates import describe_column, histogram, sorted_listing
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.plans.dimensions import CALENDAR_START
 
 FACT = "fato_avistamento"
 
@@ -32,8 +32,7 @@ def tally(wh, by=(), time_cols=(), place_cols=(), shape_cols=(), where=None) ->
     joined with those attributes.
 
     Counting happens first, partially in every task, so the joins see one
-    row per distinct key combination instead of one per report; a dimension
-    projection is broadcast only when its estimated size allows.
+    row per distinct key combination instead of one per report.
     """
     keys = [F.col(b) if isinstance(b, str) else b for b in by]
     for key, cols in (("sk_tempo", time_cols), ("sk_local", place_cols), ("sk_formato", shape_cols)):
@@ -44,10 +43,17 @@ def tally(wh, by=(), time_cols=(), place_cols=(), shape_cols=(), where=None) ->
     for key, dim, cols in (("sk_tempo", "dim_tempo", time_cols), ("sk_local", "dim_local", place_cols),
                            ("sk_formato", "dim_formato", shape_cols)):
         if cols:
-            out = out.join(broadcast_if_small(wh[dim].select(key, *cols)), key)
+            out = out.join(wh[dim].select(key, *cols), key)
     return out
 
 
+def _year():
+    """Sighting year of a fact row, from its hour key alone: grouping by it
+    counts few keys, where the hour would shuffle nearly every report."""
+    start = F.lit(CALENDAR_START).cast("timestamp_ntz")
+    return F.year(F.timestamp_add("HOUR", F.col("sk_tempo") - 1, start)).alias("ano")
+
+
 def _total(name: str = "qtd"):
     return F.sum(N).cast("bigint").alias(name)
 
@@ -147,7 +153,7 @@ def duration_summary(wh, limit: float = 3600.0) -> DataFrame:
 def _airport_tally(wh, *cols) -> DataFrame:
     """Reports per airport key beside airport attributes (one row per place)."""
     counts = tally(wh, ["sk_aeroporto"], where=F.col("sk_aeroporto").isNotNull())
-    return counts.join(broadcast_if_small(wh["dim_aeroporto"].select("sk_aeroporto", *cols)), "sk_aeroporto")
+    return counts.join(wh["dim_aeroporto"].select("sk_aeroporto", *cols), "sk_aeroporto")
 
 
 def _airport_distances(wh, limit: float = 200.0) -> DataFrame:
@@ -219,7 +225,7 @@ def interest_report_correlation(wh) -> DataFrame:
 def reports_by_climate_code(wh) -> DataFrame:
     """Reports per cloud-cover code (NULL for reports outside the climate
     cells) with the mean temperature of the coded rows."""
-    clima = broadcast_if_small(wh["dim_clima"].select("sk_clima", "codigo_clima", "temperatura"))
+    clima = wh["dim_clima"].select("sk_clima", "codigo_clima", "temperatura")
     rows = tally(wh, ["sk_clima"]).join(clima, "sk_clima", "left")
     mean = F.sum(F.col("temperatura") * F.col(N)) / F.sum(F.when(F.col("temperatura").isNotNull(), F.col(N)))
     return rows.groupBy("codigo_clima").agg(_total(), F.round(mean, 2).alias("temperatura_media"))
@@ -279,7 +285,7 @@ def rolling_12_month_trend(wh, months: int = 12) -> DataFrame:
 def year_over_year_by_region(wh) -> DataFrame:
     """Yearly counts per region from its first to its last year (empty years
     as 0) with the previous year's count and the change in percent."""
-    rows = tally(wh, time_cols=["ano"], place_cols=["regiao"])
+    rows = tally(wh, [_year()], place_cols=["regiao"])
     yearly = _sum_by(rows, ["regiao", "ano"])
     spans = yearly.groupBy("regiao").agg(F.min("ano").alias("lo"), F.max("ano").alias("hi"))
     years = spans.select("regiao", F.explode(F.sequence("lo", "hi")).alias("ano"))
@@ -294,8 +300,8 @@ def year_over_year_by_region(wh) -> DataFrame:
 
 def hotspot_cells_by_decade(wh, k: int = 10) -> DataFrame:
     """The k busiest one-degree cells (rounded half up) of each decade."""
-    rows = tally(wh, [F.round("latitude", 0).alias("lat_r"), F.round("longitude", 0).alias("lon_r")],
-                 time_cols=["ano"], where=F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    rows = tally(wh, [_year(), F.round("latitude", 0).alias("lat_r"), F.round("longitude", 0).alias("lon_r")],
+                 where=F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     decade = (F.floor(F.col("ano") / 10) * 10).cast("int").alias("decada")
     counted = _sum_by(rows.select(decade, "lat_r", "lon_r", N), ["decada", "lat_r", "lon_r"])
     w = Window.partitionBy("decada").orderBy(F.desc("qtd"), "lat_r", "lon_r")
@@ -306,7 +312,7 @@ def hotspot_cells_by_decade(wh, k: int = 10) -> DataFrame:
 def report_lag_by_sighting_year(wh) -> DataFrame:
     """Per sighting year: count, exact median, mean and 0.9 quantile of the
     report lag in days (NULL lags ignored)."""
-    rows = tally(wh, ["lag_reporte_dias"], time_cols=["ano"], where=F.col("lag_reporte_dias").isNotNull())
+    rows = tally(wh, [_year(), "lag_reporte_dias"], where=F.col("lag_reporte_dias").isNotNull())
     lag = F.col("lag_reporte_dias")
     q = F.percentile(lag, [0.5, 0.9], F.col(N))
     mean = F.sum(lag.cast("bigint") * F.col(N)) / F.sum(N)
@@ -346,7 +352,7 @@ def top_places(wh, k: int = 20) -> DataFrame:
 
 def reports_by_year_region(wh) -> DataFrame:
     """Reports per (year, region) and each region's share of its year."""
-    rows = tally(wh, time_cols=["ano"], place_cols=["regiao"])
+    rows = tally(wh, [_year()], place_cols=["regiao"])
     counted = _sum_by(rows, ["ano", "regiao"])
     total = F.sum("qtd").over(Window.partitionBy("ano"))
     return counted.withColumn("pct_do_ano", F.round(F.lit(100.0) * F.col("qtd") / total, 2))
@@ -355,7 +361,7 @@ def reports_by_year_region(wh) -> DataFrame:
 def launch_offset_distribution(wh, days: int = 30) -> DataFrame:
     """Reports per day offset (report date minus launch date) from -days to
     +days, for reports with a nearest launch; every offset present."""
-    launches = broadcast_if_small(wh["dim_evento_espacial"].select("sk_evento_espacial", "data_lancamento"))
+    launches = wh["dim_evento_espacial"].select("sk_evento_espacial", "data_lancamento")
     rows = tally(wh, ["sk_evento_espacial"], time_cols=["data_completa"],
                  where=F.col("sk_evento_espacial").isNotNull()).join(launches, "sk_evento_espacial")
     offset = F.datediff(F.to_date("data_completa"), "data_lancamento").alias("offset_dias")

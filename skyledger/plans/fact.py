@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.dates import hours_since, year_month
-from skyledger.operators.joins import (broadcast_if_small, join_grid_month, join_nearest_date)
+from skyledger.operators.joins import join_grid_month, join_nearest_date
 from skyledger.operators.keys import assign_surrogate_key
 from skyledger.plans.dimensions import CALENDAR_END, CALENDAR_START, PLACE
 
@@ -54,9 +54,9 @@ def build_fact(staging: DataFrame, dim_local: DataFrame, dim_shape: DataFrame, d
 
     places = place_keys(dim_local, dim_airport) if dim_airport is not None else \
         dim_local.select("sk_local", *PLACE).withColumn("sk_aeroporto", F.lit(None).cast("int"))
-    facts = facts.join(broadcast_if_small(places), PLACE, "inner")
+    facts = facts.join(places, PLACE, "inner")
 
-    shapes = broadcast_if_small(dim_shape.select(F.col("shape_original").alias("shape"), "sk_formato"))
+    shapes = dim_shape.select(F.col("shape_original").alias("shape"), "sk_formato")
     sources = F.broadcast(dim_source.select(F.col("nome_fonte").alias("fonte"), "sk_fonte"))
     facts = facts.join(shapes, "shape").join(sources, "fonte")
 
@@ -65,7 +65,7 @@ def build_fact(staging: DataFrame, dim_local: DataFrame, dim_shape: DataFrame, d
         series = dim_interest
         for c, v in flt.items():
             series = series.where(F.col(c) == v)
-        series = broadcast_if_small(series.select(F.col("ano_mes").alias("__ym"), "sk_interesse_cultural"))
+        series = series.select(F.col("ano_mes").alias("__ym"), "sk_interesse_cultural")
         facts = (facts.withColumn("__ym", year_month(F.col("data_completa")))
                  .join(series, "__ym", "left").drop("__ym"))
     else:

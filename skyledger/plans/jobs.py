@@ -328,15 +328,13 @@ def parse_extra_reports(spark, raw_dir):
 
 
 def merge_complementary_reports(spark, raw_dir):
-    """Staging plus the complementary reports, upserted by (fonte, line_no)
-    into a stored combined staging table."""
+    """Current staging plus the complementary reports, upserted by
+    (fonte, line_no) and stored as the combined staging table."""
     from skyledger.plans.ingest import MERGED_COLUMNS, merge_by_key, parse_extra_reports as parse, stage_extra_reports
     wh = warehouse(spark, raw_dir)
     table = "staging_combinada"
-    if not wh.exists(table):
-        wh.write_table(table, wh["staging"].select(*MERGED_COLUMNS))
     parsed, _ = parse(read_raw(spark, raw_dir, "extra_report_lines"))
-    merged = merge_by_key(wh[table], stage_extra_reports(parsed))
+    merged = merge_by_key(wh["staging"].select(*MERGED_COLUMNS), stage_extra_reports(parsed))
     wh.write_table(table, merged)
     return wh[table]
 

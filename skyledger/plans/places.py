@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import round_exact
 from skyledger.operators.cleaning import filter_airports
-from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.spatial import nearest_site, sites_within
 from skyledger.session import materialize
 
@@ -31,7 +30,7 @@ def nearest_airport_per_report(staging: DataFrame, airports: DataFrame) -> DataF
                              F.col("type").alias("tipo"), round_exact(F.col("distance_km"), 2).alias("distancia_km"))
     answers = materialize(answers)
     return (located.select("line_no", "latitude", "longitude")
-            .join(broadcast_if_small(answers), ["latitude", "longitude"])
+            .join(answers, ["latitude", "longitude"])
             .select("line_no", "id_aeroporto", "nome", "tipo", "distancia_km"))
 
 

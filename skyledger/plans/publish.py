@@ -32,6 +32,7 @@ def export_tables(tables: dict, dest: str, defs=None) -> DataFrame:
         df = schemas.conform(df, t)
         csv_path, pq_path = f"{dest}/csv/{t.name}", f"{dest}/parquet/{t.name}"
         (df.write.mode("overwrite").option("sep", ";").option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .option("escape", '"').csv(csv_path))
         df.write.mode("overwrite").parquet(pq_path)
         rows.append((t.name, read_export_csv(spark, csv_path, t).count(),

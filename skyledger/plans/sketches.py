@@ -42,10 +42,12 @@ def frequent_places(staging: DataFrame, share: float = 0.01) -> DataFrame:
     return per_place.where(F.col("qtd_estimada") >= F.lit(share * total))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``;
-    the same input files and seed give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42, key: str = "line_no") -> DataFrame:
+    """Bernoulli sample: each row kept independently with ``fraction``, by a
+    hash of ``key`` and ``seed``, so the same rows are kept however the input
+    is split into files and tasks."""
+    draw = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 30))
+    return df.where(draw < F.lit(int(fraction * (1 << 30))))
 
 
 def content_duplicates(staging: DataFrame) -> DataFrame:

@@ -99,10 +99,9 @@ dim_local AS (
         CASE WHEN pais IN ('us', 'ca') THEN 'America do Norte'
              WHEN pais IN ('mx') THEN 'America Central'
              WHEN pais IN ('br', 'ar', 'cl', 'co') THEN 'America do Sul'
-             WHEN pais IN ('gb', 'de', 'fr', 'it', 'es', 'pt', 'nl', 'be', 'ch', 'at', 'se', 'no', 'dk', 'fi', 'pl', 'cz', 'gr', 'ie', 'is', 'ru', 'tr') THEN 'Europa'
+             WHEN pais IN ('gb', 'de', 'fr', 'it', 'es', 'pt', 'nl', 'be', 'ch', 'at', 'se', 'no', 'dk', 'fi', 'pl', 'cz', 'gr', 'ie', 'is', 'ru') THEN 'Europa'
              WHEN pais IN ('in', 'jp', 'cn') THEN 'Asia'
              WHEN pais IN ('au', 'nz') THEN 'Oceania'
-             WHEN pais IN ('za') THEN 'Africa'
              ELSE 'Outros' END AS regiao
     FROM places
 ),

@@ -6,7 +6,9 @@ maximum (existing keys never change), the centroids of places that received
 reports are recomputed from all their staged rows, and the new reports'
 fact rows are appended with keys after the largest fact key. Dimension
 tables are rewritten from a checkpoint; staging and the fact are appended.
-A batch log makes a replayed micro-batch a no-op.
+A batch log makes a replayed micro-batch a no-op. Before a batch changes any
+table, its lines and the last fact key are noted down; when the batch is run
+again after a failure, its staging and fact rows are taken out first.
 
 Differences from a full refresh, by design: new keys follow arrival, not the
 global sort order, a place's airport stays the one found for the first
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
+from skyledger.operators.joins import join_composite_key
 from skyledger.plans import dimensions as dims
 from skyledger.plans.fact import build_fact
 from skyledger.plans.staging import type_reports
@@ -28,6 +31,7 @@ from skyledger.streaming.staging_stream import report_line_stream
 
 PLACE = dims.PLACE
 LOG = "lotes_incorporados"
+BEGUN = "lote_iniciado"
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols) -> "F.Column":
@@ -47,12 +51,24 @@ def _max(df: DataFrame, col: str) -> int:
     return df.agg(F.max(col)).first()[0] or 0
 
 
+def _undo_begun(wh: Warehouse, batch_id: int) -> None:
+    """Take out the staging and fact rows of an earlier, unfinished run of this batch."""
+    if not wh.exists(BEGUN):
+        return
+    begun = wh[BEGUN].where(F.col("batch_id") == batch_id)
+    first = begun.first()
+    if first is not None:
+        wh.replace("staging", materialize(wh["staging"].join(begun.select("line_no"), "line_no", "left_anti")))
+        wh.replace(schemas.FACT, materialize(wh[schemas.FACT].where(F.col("sk_avistamento") <= first["ultima_chave"])))
+
+
 def merge_batch(wh: Warehouse, lines: DataFrame, batch_id: int, airports: DataFrame) -> None:
     """Merge one batch of raw report lines into the warehouse ``wh``."""
     wh = wh.in_session(lines.sparkSession)
     spark = wh.spark
     if wh.exists(LOG) and wh[LOG].where(F.col("batch_id") == batch_id).limit(1).count():
         return
+    _undo_begun(wh, batch_id)
     staged = schemas.conform(type_reports(lines.dropDuplicates(["line_no"])).where(
         F.col("data_completa").isNotNull()), schemas.STAGING)
     new = materialize(staged.join(wh["staging"].select("line_no"), "line_no", "left_anti"))
@@ -60,6 +76,9 @@ def merge_batch(wh: Warehouse, lines: DataFrame, batch_id: int, airports: DataFr
         wh.write_table(LOG, spark.createDataFrame([(batch_id,)], "batch_id long").unionByName(
             wh[LOG] if wh.exists(LOG) else spark.createDataFrame([], "batch_id long")))
         return
+    top = _max(wh[schemas.FACT], "sk_avistamento")
+    wh.write_table(BEGUN, new.select(F.lit(batch_id).cast("long").alias("batch_id"), "line_no",
+                                     F.lit(top).cast("long").alias("ultima_chave")))
     wh.append("staging", new)
     staging = wh["staging"]
 
@@ -71,7 +90,7 @@ def merge_batch(wh: Warehouse, lines: DataFrame, batch_id: int, airports: DataFr
     known = local.join(centroids.select(*PLACE), _null_safe(local, centroids, PLACE), "left_semi")
     added = centroids.join(local.select(*PLACE), _null_safe(centroids, local, PLACE), "left_anti")
     added = _next_keys(added, "sk_local", _max(local, "sk_local"), [F.asc_nulls_last(c) for c in PLACE])
-    updated = known.drop("latitude", "longitude").join(centroids, PLACE, "inner")
+    updated = join_composite_key(known.drop("latitude", "longitude"), centroids, PLACE, null_safe=True)
     untouched = local.join(centroids.select(*PLACE), _null_safe(local, centroids, PLACE), "left_anti")
     for part in (updated, added):
         part = part.withColumn("regiao", dims.region_of(F.col("pais")))
@@ -107,13 +126,13 @@ def merge_batch(wh: Warehouse, lines: DataFrame, batch_id: int, airports: DataFr
             round_exact(F.col("distance_km"), 2).alias("distancia_km"), F.col("type").alias("tipo_aeroporto"),
             *PLACE)
         rows = materialize(rows)
-        wh.write_table("ponte_aeroporto", bridge.unionByName(rows.select(*bridge.columns)))
-        wh.write_table("dim_aeroporto", wh["dim_aeroporto"].unionByName(
+        # The bridge comes last: an unfinished run leaves no airport that it would not find again.
+        known_keys = F.col("sk_aeroporto") <= _max(bridge, "sk_aeroporto")
+        wh.write_table("dim_aeroporto", wh["dim_aeroporto"].where(known_keys).unionByName(
             schemas.conform(rows, schemas.DIM_AEROPORTO)))
+        wh.write_table("ponte_aeroporto", bridge.unionByName(rows.select(*bridge.columns)))
 
     # Fact rows of the new reports, keyed after the current maximum.
-    fact = wh["fato_avistamento"]
-    top = _max(fact, "sk_avistamento")
     rows = build_fact(new, wh["dim_local"], wh["dim_formato"], wh["dim_fonte"], dim_airport=wh["ponte_aeroporto"],
                       dim_launch=wh["dim_evento_espacial"], dim_interest=wh["dim_interesse_cultural"],
                       climate_lookup=wh["clima_lookup"])

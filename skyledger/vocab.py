@@ -26,10 +26,9 @@ REGIONS = {
     "America Central": ["mx"],
     "America do Sul": ["br", "ar", "cl", "co"],
     "Europa": ["gb", "de", "fr", "it", "es", "pt", "nl", "be", "ch", "at", "se",
-               "no", "dk", "fi", "pl", "cz", "gr", "ie", "is", "ru", "tr"],
+               "no", "dk", "fi", "pl", "cz", "gr", "ie", "is", "ru"],
     "Asia": ["in", "jp", "cn"],
     "Oceania": ["au", "nz"],
-    "Africa": ["za"],
 }
 OTHER_REGION = "Outros"
 
