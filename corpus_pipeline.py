@@ -23,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of every group that shares 0.8 of its five-word shingles."""
-    groups = jaccard_join.jaccard_groups(docs, percent=80, size=5)
+    """One document, that with the smallest id, of every group that shares 0.85 of its five-word shingles."""
+    groups = jaccard_join.jaccard_groups(docs, percent=85, size=5)
     later = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti")
 

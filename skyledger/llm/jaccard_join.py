@@ -15,7 +15,6 @@ with the same set are one node throughout, so copies cost one row each.
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from skyledger.llm.components import components
 from skyledger.llm.words import Words, mix, signed, slices, split_words
 from skyledger.session import materialize
 
-_WEAK = 2     # shingles up to which an equal class alone says too little
+_WEAK = 2     # a class with so few shingles says too little alone: it may hold nothing but a common phrase
 _PIVOTS = 8   # pivots that split a large region
 _NODE = "region long, node long, n int, copies long, shingles binary, within array<long>, homes array<long>, side int"
 
@@ -80,7 +79,9 @@ def _cells(row, h, n, percent: int) -> tuple[np.ndarray, np.ndarray]:
     out_row, out_key = [], []
     for level in (own, own + 1):  # as the larger and as the smaller of a pair
         differ = 2 * (bounds[np.minimum(level + 1, len(bounds) - 1)] - 1) * (100 - percent) // (100 + percent)
-        classes = np.where((n > 0) & (differ > 0), differ + 2, 0)  # two classes at least are equal
+        spare = np.maximum(1, differ // 10)  # one more class than this is equal, at least
+        classes = np.where((n > 0) & (differ > 0), differ + 1 + spare, 0)
+        reach = -(-classes // spare)
         base = np.concatenate([[0], np.cumsum(classes)])
         use = classes[row] > 0
         r, x = row[use], h[use]
@@ -94,9 +95,10 @@ def _cells(row, h, n, percent: int) -> tuple[np.ndarray, np.ndarray]:
         strong = held > _WEAK
         out_row.append(of[strong])
         out_key.append(key[strong])
-        of, key = of[~strong], key[~strong]  # weak classes count in pairs
-        for gap in count(1):
-            same = of[gap:] == of[:-gap] if gap < len(of) else np.zeros(0, bool)
+        # If all equal classes are weak, two of them lie within reach of each other: weak classes count in such pairs.
+        of, key, number = of[~strong], key[~strong], number[~strong]
+        for gap in range(1, len(of)):
+            same = (of[gap:] == of[:-gap]) & (number[gap:] - number[:-gap] <= reach[of[gap:]])
             if not same.any():
                 break
             out_row.append(of[gap:][same])
@@ -114,6 +116,23 @@ def _cell_rows(size: int, percent: int):
     return rows
 
 
+def _first_of_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every node of a cell to the cell's first; rows come sorted by cell and node."""
+    cell_before = first_before = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        cell, node = batch["cell"].to_numpy(), batch["node"].to_numpy()
+        begins = np.ones(len(cell), bool)
+        begins[1:] = cell[1:] != cell[:-1]
+        first = node[np.maximum.accumulate(np.where(begins, np.arange(len(cell)), 0))]
+        if cell[0] == cell_before:
+            first[:np.searchsorted(cell, cell[0], "right")] = first_before
+        cell_before, first_before = cell[-1], first[-1]
+        other = node != first
+        yield pa.RecordBatch.from_arrays([pa.array(node[other]), pa.array(first[other])], ["node", "first"])
+
+
 def _member_rows(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -265,8 +284,8 @@ def jaccard_groups(docs: DataFrame, percent: int = 90, size: int = 3, limit: int
     keyed = docs.where("doc_id is not null")
     sets = docs.mapInArrow(_set_rows(size), "doc_id long, n_shingles long, node long")
     cells = keyed.mapInArrow(_cell_rows(size, percent), "cell long, node long")
-    shared = cells.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    regions = components(cells.join(shared.select("cell", "low"), "cell").where("node > low").select("node", "low"))
+    cells = cells.repartition(F.col("cell")).sortWithinPartitions("cell", "node")
+    regions = components(cells.mapInArrow(_first_of_cell, "node long, first long"))
 
     nodes = materialize(sets.where("node is not null and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")))
