@@ -107,7 +107,8 @@ def load_jdbc(tables: dict, url: str, properties: dict, truncate: bool = False,
     each target table is emptied by the driver's TRUNCATE and rows are sent
     with overwrite semantics (definitions kept); otherwise rows are appended.
     Executors send rows in parallel, in batches of ``dimension_batch`` or
-    ``fact_batch``. Tables absent from ``tables`` are skipped.
+    ``fact_batch``. Tables absent from ``tables`` are skipped; columns that a
+    table lacks take the database's default.
     """
     spark = next(iter(tables.values())).sparkSession
     spark.read.jdbc(url, "(SELECT 1 AS ok) probe", properties=properties).collect()
@@ -116,7 +117,7 @@ def load_jdbc(tables: dict, url: str, properties: dict, truncate: bool = False,
         df = tables.get(t.name)
         if df is None:
             continue
-        df = schemas.conform(df, t)
+        df = df.select(*[df[c.name].cast(c.dtype).alias(c.name) for c in t.columns if c.name in df.columns])
         sent = df.count()
         batch = fact_batch if t.name == schemas.FACT else dimension_batch
         writer = df.write.option("batchsize", batch)

@@ -45,7 +45,7 @@ def create_star_schema(spark: SparkSession, database: str, root: str, tables=Non
     root = root.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
     names = []
-    for t in tables or ALL_TABLES:
+    for t in ALL_TABLES if tables is None else tables:
         cols = ", ".join(f"`{c.name}` {_ddl_type(c.dtype)}" for c in t.columns)
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{t.name}` ({cols}) "
                   f"USING parquet LOCATION '{root}/{t.name}'")
@@ -173,11 +173,12 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, database: str, root: st
 def reload_table(df: DataFrame, table: str, spark: SparkSession | None = None) -> None:
     """Idempotent full refresh of catalog table ``table`` (``db.name``): keep
     the DDL columns in table order, cast to their types, and replace every
-    row. Missing DDL columns are filled with NULL."""
+    row. DDL columns that ``df`` lacks take the table's default (NULL without one)."""
     spark = spark or df.sparkSession
-    target = spark.table(table).schema
-    cols = [(df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target]
-    df.select(*cols).write.insertInto(table, overwrite=True)
+    target = [f for f in spark.table(table).schema if f.name in df.columns]
+    rows = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target])
+    names = ", ".join(f"`{f.name}`" for f in target)
+    spark.sql(f"INSERT OVERWRITE {table} ({names}) SELECT {names} FROM {{rows}}", rows=rows)
     spark.catalog.refreshTable(table)
 
 

@@ -7,7 +7,7 @@ text is typed by the cleaning operators, never by inference.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schemas import RAW_SCHEMAS
+from skyledger.schemas import RAW_SCHEMAS, SIGHTING_REPORTS
 
 
 def raw_path(raw_dir: str, table: str) -> str:
@@ -63,6 +63,26 @@ def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", schema=Non
     return df
 
 
+# Headers of the report export that differ from the landed column names.
+EXPORT_HEADERS = {"duration_seconds": "duration (seconds)", "duration_hours_min": "duration (hours/min)",
+                  "date_posted": "date posted", "longitude": "longitude "}
+
+
+def read_report_export(spark: SparkSession, path: str, encoding: str = "latin-1") -> DataFrame:
+    """The report export, a headed CSV file, as landed report lines.
+
+    ``line_no`` ascends in file order and is unique, with gaps between file
+    splits. Columns that the export lacks are NULL.
+    """
+    from pyspark.sql import functions as F
+
+    lines = scan_csv(spark, path, encoding=encoding).withColumn("line_no", F.monotonically_increasing_id() + 1)
+    headers = {f.name: EXPORT_HEADERS.get(f.name, f.name) for f in SIGHTING_REPORTS}
+    return lines.select(*[
+        (F.col(f"`{headers[f.name]}`") if headers[f.name] in lines.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in SIGHTING_REPORTS])
+
+
 def scan_jsonl(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read JSON Lines with a declared schema; malformed lines land in
     ``_corrupt_record``."""

@@ -3,9 +3,10 @@
 import os
 import tempfile
 
+from skyledger.plans.staging import stage_reports
 from skyledger.plans.warehouse import reload_table
-from skyledger.schemas import EXTRA_REPORT
-from skyledger.sources import scan_csv, scan_jsonl, scan_parquet, write_parquet
+from skyledger.schemas import EXTRA_REPORT, SIGHTING_REPORTS
+from skyledger.sources import read_report_export, scan_csv, scan_jsonl, scan_parquet, write_parquet
 
 
 def test_scan_latin1_csv_with_spaced_header_and_missing_tokens(spark):
@@ -44,10 +45,27 @@ def test_write_parquet_replaces_and_scan_prunes(spark):
 def test_reload_table_is_idempotent_and_fills_missing_columns(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS reload_test LOCATION '{folder}/db'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS reload_test.t (a INT, b STRING, c DOUBLE) USING parquet "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS reload_test.t (a INT, b STRING, c DOUBLE, d INT DEFAULT 7) USING parquet "
               f"LOCATION '{folder}/t'")
     df = spark.createDataFrame([(1, "x", 9)], "a long, b string, extra int")
     reload_table(df, "reload_test.t")
     reload_table(df, "reload_test.t")
     rows = spark.table("reload_test.t").collect()
-    assert [tuple(r) for r in rows] == [(1, "x", None)]
+    assert [tuple(r) for r in rows] == [(1, "x", None, 7)]
+
+
+def test_export_stages_like_its_landed_lines(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "export.csv")
+    # Made-up reports under the headers of the real export.
+    with open(path, "wb") as f:
+        f.write(("datetime,city,state,country,shape,duration (seconds),duration (hours/min),comments,date posted,"
+                 "latitude,longitude \n"
+                 '10/10/1949 20:30,s\xe3o paulo,,br,disk,2700,45 minutes,"low, slow",4/27/2004,-23.5,-46.6\n'
+                 "1/2/2000 0:00,reno,nv,us,,12,,,1/5/2000,39.5,-119.8\n").encode("latin-1"))
+    landed = spark.createDataFrame([
+        (1, "10/10/1949 20:30", "s\xe3o paulo", None, "br", "disk", "2700", "45 minutes", "low, slow", "4/27/2004",
+         "-23.5", "-46.6"),
+        (2, "1/2/2000 0:00", "reno", "nv", "us", None, "12", None, None, "1/5/2000", "39.5", "-119.8")],
+        SIGHTING_REPORTS)
+    got = sorted(stage_reports(read_report_export(spark, path)).collect())
+    assert got == sorted(stage_reports(landed).collect()) and len(got) == 2
