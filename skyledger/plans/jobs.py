@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.plans import analytics as q
+from skyledger.plans import dimensions as dims
 from skyledger.plans import quality
-from skyledger.plans.staging import outlier_counts, quarantine_reasons, type_reports, distinct_lines
+from skyledger.plans.staging import distinct_lines, outlier_counts, quarantine_reasons, stage_reports, type_reports
 from skyledger.plans import warehouse as wh_plans
 from skyledger.plans.warehouse import Warehouse
-from skyledger.session import checkpoint_dir
+from skyledger.session import checkpoint_dir, materialize
 from skyledger.sources.raw import read_raw
 
 _WAREHOUSES: dict = {}
@@ -46,45 +47,56 @@ def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     return wh
 
 
-# -- warehouse build -------------------------------------------------------
+def helper_tables(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """The same database as a place for helper tables, without a refresh."""
+    database, root = warehouse_location(spark, raw_dir)
+    wh_plans.create_star_schema(spark, database, root, tables=())
+    return Warehouse(spark, database, root)
+
+
+# -- single tables, built from the raw tables they need --------------------
 
 def stage_sighting_reports(spark, raw_dir):
     """Staging table: typed, cleaned, de-duplicated report lines."""
-    return warehouse(spark, raw_dir)["staging"]
+    return stage_reports(read_raw(spark, raw_dir, "sighting_reports"))
 
 
 def build_dim_local(spark, raw_dir):
-    return warehouse(spark, raw_dir)["dim_local"]
+    """Places of the staged reports, with mean coordinates and region."""
+    return dims.build_dim_place(stage_sighting_reports(spark, raw_dir))
 
 
 def build_dim_formato(spark, raw_dir):
-    return warehouse(spark, raw_dir)["dim_formato"]
+    """Reported shapes with their normalised name and group."""
+    return dims.build_dim_shape(stage_sighting_reports(spark, raw_dir))
 
 
 def build_dim_clima(spark, raw_dir):
-    """Climate dimension beside its cell and month (from the lookup)."""
-    wh = warehouse(spark, raw_dir)
-    return wh["dim_clima"].join(wh["clima_lookup"], "sk_clima").select(
-        "sk_clima", "lat_r", "lon_r", "mes", "cobertura_nuvens", "visibilidade", "vento",
-        "temperatura", "codigo_clima")
+    """Climate dimension beside its cell and month."""
+    return dims.build_dim_climate(stage_sighting_reports(spark, raw_dir))[0]
 
 
 def build_dim_aeroporto(spark, raw_dir):
-    """Airport dimension beside the place each row belongs to (the bridge)."""
-    wh = warehouse(spark, raw_dir)
-    return wh["dim_aeroporto"].join(wh["ponte_aeroporto"], "sk_aeroporto").select(
-        "sk_aeroporto", "aeroporto_mais_proximo", "distancia_km", "tipo_aeroporto", "cidade", "estado", "pais")
+    """Airport dimension beside the place each row belongs to."""
+    staging = materialize(stage_sighting_reports(spark, raw_dir).select(
+        "line_no", *dims.PLACE, "latitude", "longitude"))
+    return dims.build_dim_airport(staging, read_raw(spark, raw_dir, "airport_sites"))
 
 
 def build_dim_evento_espacial(spark, raw_dir):
-    return warehouse(spark, raw_dir)["dim_evento_espacial"]
+    """Dated launches, one per mission and day."""
+    return dims.build_dim_launch(read_raw(spark, raw_dir, "launch_records"))
 
 
 def build_dim_interesse_cultural(spark, raw_dir):
-    return warehouse(spark, raw_dir)["dim_interesse_cultural"]
+    """Monthly page views of the followed articles."""
+    return dims.build_dim_interest(read_raw(spark, raw_dir, "pageview_responses"))
 
 
+# -- the whole warehouse ---------------------------------------------------
+
 def build_fato_avistamento(spark, raw_dir):
+    """The fact, whose keys need every dimension."""
     return warehouse(spark, raw_dir)["fato_avistamento"]
 
 
@@ -259,7 +271,7 @@ def interest_month_conflicts(spark, raw_dir):
 def quarantine_bad_reports(spark, raw_dir):
     """Raw lines staging drops or partly nulls, with the reason, written to
     their own table."""
-    wh = warehouse(spark, raw_dir)
+    wh = helper_tables(spark, raw_dir)
     wh.write_table("quarentena_relatos", quarantine_reasons(read_raw(spark, raw_dir, "sighting_reports")))
     return wh["quarentena_relatos"]
 
@@ -313,7 +325,7 @@ def content_duplicate_reports(spark, raw_dir):
 def explode_pageview_responses(spark, raw_dir):
     """Monthly page-view rows of the landed responses, written as a table."""
     from skyledger.sources.json_sources import explode_pageviews
-    wh = warehouse(spark, raw_dir)
+    wh = helper_tables(spark, raw_dir)
     wh.write_table("visualizacoes_paginas", explode_pageviews(read_raw(spark, raw_dir, "pageview_responses")))
     return wh["visualizacoes_paginas"]
 
@@ -321,7 +333,7 @@ def explode_pageview_responses(spark, raw_dir):
 def parse_extra_reports(spark, raw_dir):
     """Typed complementary reports; malformed lines go to a quarantine table."""
     from skyledger.plans.ingest import parse_extra_reports as parse
-    wh = warehouse(spark, raw_dir)
+    wh = helper_tables(spark, raw_dir)
     parsed, bad = parse(read_raw(spark, raw_dir, "extra_report_lines"))
     wh.write_table("quarentena_relatos_extras", bad)
     return parsed
