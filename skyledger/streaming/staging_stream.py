@@ -17,6 +17,15 @@ from skyledger.functions.dates import parse_us_date
 from skyledger.plans.staging import type_reports
 
 
+def _with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state in RocksDB: these streams
+    remember every line number, which outgrows an executor's memory."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return session
+
+
 def report_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
                        glob: str = "*.parquet") -> DataFrame:
     """Report lines landing as Parquet files under ``landing_dir``."""
@@ -41,7 +50,7 @@ def start_staging_stream(spark: SparkSession, landing_dir: str, sink_dir: str, c
     as ``max_files_per_trigger`` implies) and stops; otherwise the query
     runs every ``processing_time``.
     """
-    staged = staged_stream(report_line_stream(spark, landing_dir, max_files_per_trigger))
+    staged = staged_stream(report_line_stream(_with_state_on_disk(spark), landing_dir, max_files_per_trigger))
     writer = (staged.writeStream.format("parquet").option("path", sink_dir)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -67,7 +76,7 @@ def start_posting_day_counts(spark: SparkSession, landing_dir: str, sink_dir: st
     ``sink_dir/batch_id=<n>``. A replayed batch writes the same rows again,
     so ``read_posting_day_counts`` (latest batch per day) stays exact.
     """
-    counts = posting_day_counts(report_line_stream(spark, landing_dir, max_files_per_trigger))
+    counts = posting_day_counts(report_line_stream(_with_state_on_disk(spark), landing_dir, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(sink_dir)
