@@ -8,16 +8,18 @@ that are still large are split again around pivots of their own.
 
 Unrelated documents are all at distance one from each other, which no pivot
 can tell apart. The first regions therefore come from the shingles
-themselves: a document's shingles are dealt into more classes than two
-linked documents may differ in, so that linked documents agree on whole
-classes, and documents connected by equal classes form a region. Documents
-with the same set are one node throughout, so copies cost one row each.
+themselves. All sets are put in one order, rare shingles first; two linked
+sets share so many shingles that their first few must have one in common.
+Documents connected by such shingles form a region, and passages that many
+documents share connect none but those that hold little else. Documents with
+the same set are one node throughout, so copies cost one row each.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ from skyledger.llm.components import components
 from skyledger.llm.words import Words, mix, signed, slices, split_words
 from skyledger.session import materialize
 
-_WEAK = 2     # a class with so few shingles says too little alone: it may hold nothing but a common phrase
 _PIVOTS = 8   # pivots that split a large region
+_COUNTERS = 1 << 22  # counters that tell common shingles from rare ones, 4 bytes each
+_PART = 1 << 16      # counters that are added up together
 _NODE = "region long, node long, n int, copies long, shingles binary, within array<long>, homes array<long>, side int"
 
 
@@ -64,55 +67,67 @@ def _set_rows(size: int):
     return rows
 
 
-def _size_bounds(percent: int, largest: int) -> np.ndarray:
-    """Set sizes at which size ranges begin; linked sets are in the same or adjoining ranges."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(bounds[-1] * 100 // percent + 1)
-    return np.array(bounds + [bounds[-1] * 100 // percent + 1])
-
-
-def _cells(row, h, n, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, key) of each shingle class; linked texts share a key at least."""
-    bounds = _size_bounds(percent, int(n.max(initial=1)))
-    own = np.searchsorted(bounds, n, "right") - 1
-    out_row, out_key = [], []
-    for level in (own, own + 1):  # as the larger and as the smaller of a pair
-        differ = 2 * (bounds[np.minimum(level + 1, len(bounds) - 1)] - 1) * (100 - percent) // (100 + percent)
-        spare = np.maximum(1, differ // 10)  # one more class than this is equal, at least
-        classes = np.where((n > 0) & (differ > 0), differ + 1 + spare, 0)
-        reach = -(-classes // spare)
-        base = np.concatenate([[0], np.cumsum(classes)])
-        use = classes[row] > 0
-        r, x = row[use], h[use]
-        cell = base[r] + (x % classes[r].astype(np.uint64)).astype(np.int64)
-        content = np.zeros(base[-1], np.uint64)
-        np.add.at(content, cell, mix(x + np.uint64(1)))
-        held = np.bincount(cell, minlength=base[-1])
-        of = np.repeat(np.arange(len(n)), classes)
-        number = np.arange(base[-1]) - base[of]
-        key = mix(content + mix((level[of].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64)))
-        strong = held > _WEAK
-        out_row.append(of[strong])
-        out_key.append(key[strong])
-        # If all equal classes are weak, two of them lie within reach of each other: weak classes count in such pairs.
-        of, key, number = of[~strong], key[~strong], number[~strong]
-        for gap in range(1, len(of)):
-            same = (of[gap:] == of[:-gap]) & (number[gap:] - number[:-gap] <= reach[of[gap:]])
-            if not same.any():
-                break
-            out_row.append(of[gap:][same])
-            out_key.append(mix(key[:-gap][same] * np.uint64(3) + key[gap:][same]))
-    return np.concatenate(out_row), np.concatenate(out_key)
+def _counter(h: np.ndarray) -> np.ndarray:
+    return (h % np.uint64(_COUNTERS)).astype(np.int64)
+
+
+def _count_rows(size: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, np.uint32)
+        for batch in slices(batches):
+            _, h = _shingles(split_words(batch["text"], lower=True), size)
+            counts += np.bincount(_counter(h), minlength=_COUNTERS).astype(np.uint32)
+        parts = counts.reshape(-1, _PART)
+        used = np.flatnonzero(parts.any(1))
+        # Most counts are small: their bytes, lowest first, pack well.
+        packed = [pa.compress(parts[i].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) for i in used]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
+    return rows
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = {}
+    for batch in batches:
+        for part, packed in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+            planes = np.frombuffer(pa.decompress(packed, _PART * 4, "zstd"), np.uint8).reshape(4, -1)
+            counts = np.ascontiguousarray(planes.T).view(np.uint32)[:, 0]
+            total[part] = total.get(part, 0) + counts.astype(np.int64)
+    sums = [np.minimum(counts, 2**32 - 1).astype(np.uint32).tobytes() for counts in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(sums, pa.binary())], ["part", "counts"])
+
+
+def _shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """How often the shingles of each counter occur in all documents.
+
+    The table has the same size for any corpus. Shingles that share a counter
+    are taken for as common as both together; that can make regions larger,
+    and never parts linked documents.
+    """
+    counts = np.zeros((_COUNTERS // _PART, _PART), np.uint32)
+    parts = docs.mapInArrow(_count_rows(size), "part int, counts binary").repartition("part")
+    for row in parts.mapInArrow(_add_counts, "part int, counts binary").collect():
+        counts[row.part] = np.frombuffer(row.counts, np.uint32)
+    return counts.ravel()
+
+
+def _rarest(row: np.ndarray, h: np.ndarray, n: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Positions of each set's rarest shingles, of which linked sets share one at least.
+
+    A partner holds ``percent`` / 100 of the set or more, so it can miss all
+    but one of these at most.
+    """
+    order = np.lexsort((h, common[_counter(h)], row))
+    rank = np.arange(len(row)) - (np.cumsum(n) - n)[row]
+    return order[rank <= (n - -(-n * percent // 100))[row]]
 
 
-def _cell_rows(size: int, percent: int):
+def _cell_rows(size: int, percent: int, common: Broadcast):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             row, h = _shingles(split_words(batch["text"], lower=True), size)
             n, node = _nodes(row, h, len(batch))
-            row, key = _cells(row, h, n, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(key)), pa.array(signed(node[row]))], ["cell", "node"])
+            rare = _rarest(row, h, n, common.value, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(h[rare])), pa.array(signed(node[row[rare]]))], ["cell", "node"])
     return rows
 
 
@@ -283,7 +298,8 @@ def jaccard_groups(docs: DataFrame, percent: int = 90, size: int = 3, limit: int
     docs = docs.select("doc_id", "text")
     keyed = docs.where("doc_id is not null")
     sets = docs.mapInArrow(_set_rows(size), "doc_id long, n_shingles long, node long")
-    cells = keyed.mapInArrow(_cell_rows(size, percent), "cell long, node long")
+    common = docs.sparkSession.sparkContext.broadcast(_shingle_counts(keyed, size))
+    cells = keyed.mapInArrow(_cell_rows(size, percent, common), "cell long, node long")
     cells = cells.repartition(F.col("cell")).sortWithinPartitions("cell", "node")
     regions = components(cells.mapInArrow(_first_of_cell, "node long, first long"))
 
