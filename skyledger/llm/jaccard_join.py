@@ -127,25 +127,36 @@ def _cell_rows(size: int, percent: int, common: Broadcast):
             row, h = _shingles(split_words(batch["text"], lower=True), size)
             n, node = _nodes(row, h, len(batch))
             rare = _rarest(row, h, n, common.value, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(h[rare])), pa.array(signed(node[row[rare]]))], ["cell", "node"])
+            row = row[rare]
+            cell = mix(h[rare] + batch["region"].to_numpy().view(np.uint64)[row])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(signed(cell)), pa.array(n[row].astype(np.int32)), pa.array(signed(node[row]))], ["cell", "n", "node"])
     return rows
 
 
-def _first_of_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every node of a cell to the cell's first; rows come sorted by cell and node."""
-    cell_before = first_before = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        cell, node = batch["cell"].to_numpy(), batch["node"].to_numpy()
-        begins = np.ones(len(cell), bool)
-        begins[1:] = cell[1:] != cell[:-1]
-        first = node[np.maximum.accumulate(np.where(begins, np.arange(len(cell)), 0))]
-        if cell[0] == cell_before:
-            first[:np.searchsorted(cell, cell[0], "right")] = first_before
-        cell_before, first_before = cell[-1], first[-1]
-        other = node != first
-        yield pa.RecordBatch.from_arrays([pa.array(node[other]), pa.array(first[other])], ["node", "first"])
+def _first_of_run(percent: int):
+    """Link the nodes of a cell whose sizes allow it; rows come sorted by cell and size.
+
+    Where the next larger set is too large for the one before it, it is for
+    all smaller ones too, and a new run begins.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell_before, n_before, first_before = None, 0, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            cell, n, node = (batch[c].to_numpy() for c in ("cell", "n", "node"))
+            begins = np.ones(len(cell), bool)
+            begins[1:] = (cell[1:] != cell[:-1]) | (100 * n[:-1].astype(np.int64) < percent * n[1:].astype(np.int64))
+            goes_on = cell[0] == cell_before and 100 * int(n_before) >= percent * int(n[0])
+            first = node[np.maximum.accumulate(np.where(begins, np.arange(len(cell)), 0))]
+            if goes_on:
+                later = np.flatnonzero(begins[1:])
+                first[:later[0] + 1 if len(later) else len(first)] = first_before
+            cell_before, n_before, first_before = cell[-1], n[-1], first[-1]
+            other = node != first
+            yield pa.RecordBatch.from_arrays([pa.array(node[other]), pa.array(first[other])], ["node", "first"])
+    return rows
 
 
 def _member_rows(size: int):
@@ -242,6 +253,37 @@ def _sizes(members: DataFrame, limit: int) -> DataFrame:
     return members.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.ceil(need).alias("parts")).where("parts > 1")
 
 
+def _regions(docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """(node, region) of the sets that share a rare shingle with another set of their region in ``docs``."""
+    common = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, size))
+    cells = docs.mapInArrow(_cell_rows(size, percent, common), "cell long, n int, node long")
+    cells = cells.repartition(F.col("cell")).sortWithinPartitions("cell", "n", "node")
+    return components(cells.mapInArrow(_first_of_run(percent), "node long, first long")).toDF("node", "region")
+
+
+def _first_regions(docs: DataFrame, nodes: DataFrame, percent: int, size: int, limit: int) -> DataFrame:
+    """``nodes`` with their region, without those that link with nothing.
+
+    What is rare is found out again among the documents of large regions
+    alone, as long as that makes their largest one smaller by a tenth.
+    """
+    ready, most = [], None
+    rest = docs.withColumn("region", F.lit(0).cast("long"))
+    while True:
+        found = materialize(nodes.join(_regions(rest, percent, size), "node"))
+        large = materialize(found.groupBy("region").count().where(F.col("count") > limit))
+        now = large.agg(F.max("count")).first()[0]
+        if now is None or most is not None and now > 0.9 * most:
+            break
+        most = now
+        ready.append(found.join(large, "region", "left_anti"))
+        nodes = found.join(large, "region", "left_semi")
+        rest, nodes = docs.join(nodes.select("doc_id", "region"), "doc_id"), nodes.drop("region")
+    for part in ready:
+        found = found.unionByName(part)
+    return found
+
+
 def _in_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
     """Cut regions that pivots cannot split into blocks, and meet every two blocks once."""
     own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
@@ -298,14 +340,9 @@ def jaccard_groups(docs: DataFrame, percent: int = 90, size: int = 3, limit: int
     docs = docs.select("doc_id", "text")
     keyed = docs.where("doc_id is not null")
     sets = docs.mapInArrow(_set_rows(size), "doc_id long, n_shingles long, node long")
-    common = docs.sparkSession.sparkContext.broadcast(_shingle_counts(keyed, size))
-    cells = keyed.mapInArrow(_cell_rows(size, percent, common), "cell long, node long")
-    cells = cells.repartition(F.col("cell")).sortWithinPartitions("cell", "node")
-    regions = components(cells.mapInArrow(_first_of_cell, "node long, first long"))
-
     nodes = materialize(sets.where("node is not null and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")))
-    members = nodes.join(regions.withColumnRenamed("component", "region"), "node")
+    members = _first_regions(keyed, nodes, percent, size, limit)
     members = materialize(keyed.join(members, "doc_id").mapInArrow(_member_rows(size), _NODE))
     linked = materialize(_link(members, percent, limit))
     groups = components(linked.select("node", "hook"))
