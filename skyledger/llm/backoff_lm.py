@@ -1,14 +1,16 @@
 """Stupid-backoff language-model scores of documents, from the corpus itself.
 
-A word scores the relative frequency of the pair it forms with the word
-before it; where the pair is unknown, ``BACKOFF`` times the word's own
-frequency. A document's own occurrences don't count for it, so it is judged
-by the rest of the corpus.
+A word scores how often it follows the words before it, relative to how often
+those stand anywhere. The longest n-gram that is known counts, up to
+``ORDER`` words; each step to a shorter one costs a factor of ``BACKOFF``, and
+the last resort is the word's own frequency. A document's own occurrences
+don't count for it, so it is judged by the rest of the corpus.
 
 Every occurrence has to meet its count. To keep that join small, blocks of
 documents first reduce their n-grams to distinct ones. The sorted hashes and
-counts travel packed, to the part of the count table that holds their hash
-range; it adds up the counts and sends each block the ones it asked for.
+counts travel packed, to the part of the count table that holds their length
+and hash range; it adds up the counts and sends each block the ones it asked
+for.
 """
 
 import numpy as np
@@ -16,93 +18,119 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.words import Words, mix, split_words
+from skyledger.llm.words import Words, split_words
 
+ORDER = 5
 BACKOFF = 0.4
 _BLOCK_ROWS = 2_000   # documents in a block
-_PART_ROWS = 4_000    # documents whose n-grams fill one part of the count table
+_PART_ROWS = 4_000    # documents whose n-grams of one length fill one part of the count table
 
 
-def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each word, and of its pair with the word before (0 at a text's beginning)."""
-    one = words.hash | np.uint64(1)  # odd: a single word, even: a pair
-    two = np.zeros(len(one), np.uint64)
-    if len(one) > 1:
-        pair = mix(one[:-1] * np.uint64(3) + one[1:]) & ~np.uint64(1)
-        two[1:] = np.where(words.row[1:] == words.row[:-1], pair, 0)
-    return one, two
+def _grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the n-grams within texts, and the number of the word that each ends with."""
+    last = np.arange(n - 1, len(words.hash))
+    within = words.row[last] == words.row[last - n + 1]
+    return (words.ngrams(n) if n > 1 else words.hash)[within], last[within]
 
 
-def _count_block(parts: int):
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, the lowest byte of all first, so that unused high bytes compress to nothing."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+
+
+def _count_block(parts: int, order: int):
+    step = (1 << 64) // parts + 1
+    ends = np.array([i * step for i in range(1, parts)], np.uint64)
+
     def count(table: pa.Table) -> pa.Table:
         words = split_words(table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string()))
-        one, two = _grams(words)
-        keys, counts = np.unique(np.concatenate([one, two[two != 0]]), return_counts=True)
-        step = (1 << 64) // parts + 1
-        cut = np.searchsorted(keys, np.array([min(i * step, (1 << 64) - 1) for i in range(1, parts)], np.uint64))
-        cut = np.concatenate([[0], cut, [len(keys)]])
-        used = np.flatnonzero(np.diff(cut))
+        rows = []
+        for n in range(1, order + 1):
+            keys, counts = np.unique(_grams(words, n)[0], return_counts=True)
+            cut = np.concatenate([[0], np.searchsorted(keys, ends), [len(keys)]])
+            rows += [((n - 1) * parts + i, _pack(np.diff(keys[cut[i]:cut[i + 1]], prepend=np.uint64(0))),
+                      _pack(counts[cut[i]:cut[i + 1]])) for i in np.flatnonzero(np.diff(cut))]
         block = table["block"][0].as_py()
         return pa.table({
-            "part": pa.array(used, pa.int32()), "block": pa.array([block] * len(used), pa.int64()),
-            "keys": pa.array([keys[cut[i]:cut[i + 1]].tobytes() for i in used], pa.binary()),
-            "counts": pa.array([counts[cut[i]:cut[i + 1]].astype(np.uint32).tobytes() for i in used], pa.binary())})
+            "part": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([block] * len(rows), pa.int64()),
+            "keys": pa.array([r[1] for r in rows], pa.binary()), "counts": pa.array([r[2] for r in rows], pa.binary())})
     return count
 
 
-def _sum_part(table: pa.Table) -> pa.Table:
-    """Corpus counts of the keys each block asked for, and the corpus's words in this part."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
-    known, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, counts).astype(np.int64)
-    words = int(total[known % np.uint64(2) == 1].sum())
-    ends = np.cumsum([len(k) for k in keys])
-    totals = [t.tobytes() for t in np.split(total[at], ends[:-1])]
-    return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array(totals, pa.binary()),
-                     "words": pa.array([words] * len(keys), pa.int64())})
-
-
-def _score_block(docs: pa.Table, tables: pa.Table) -> pa.Table:
-    words = split_words(docs["text"].combine_chunks() if docs.num_rows else pa.array([], pa.string()))
-    one, two = _grams(words)
-    rows, n = docs.num_rows, np.diff(words.first)
-    total = np.zeros(rows)
-    if len(one):
-        tables = tables.sort_by("part")
-        counts = np.concatenate([np.frombuffer(t, np.int64) for t in tables["totals"].to_pylist()])
-        corpus = sum(tables["words"].to_pylist())
-        has = two != 0
-        keys, at = np.unique(np.concatenate([one, two[has]]), return_inverse=True)
+def _sum_part(parts: int):
+    def add(table: pa.Table) -> pa.Table:
+        """Corpus counts of the keys each block asked for, and the corpus's words in this part."""
+        keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
+        counts = np.concatenate([_unpack(c) for c in table["counts"].to_pylist()])
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(at, counts).astype(np.int64)
+        words = int(total.sum()) if table["part"][0].as_py() < parts else 0
+        ends = np.cumsum([len(k) for k in keys])
+        totals = [_pack(t) for t in np.split(total[at], ends[:-1])]
+        return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array(totals, pa.binary()),
+                         "words": pa.array([words] * len(keys), pa.int64())})
+    return add
+
+
+def _word_scores(words: Words, counts: np.ndarray, corpus: int, order: int) -> np.ndarray:
+    """Score of each word. ``counts`` holds those of the distinct n-grams, by length and key."""
+    others = np.maximum(corpus - np.diff(words.first)[words.row], 1)
+    score = before = np.zeros(0)
+    for n in range(1, order + 1):
+        keys, last = _grams(words, n)
+        by = np.argsort(keys, kind="stable")  # equal keys stay in the order of their documents
+        keys, last = keys[by], last[by]
+        fresh = np.diff(keys, prepend=~keys[:1]) != 0
+        often = np.diff(np.flatnonzero(fresh | (np.diff(words.row[last], prepend=-1) != 0)), append=len(keys))
         # Occurrences in the document itself are taken off.
-        row = np.concatenate([words.row, words.row[has]])
-        _, own, often = np.unique(row * len(keys) + at, return_inverse=True, return_counts=True)
-        rest = counts[at] - often[own]
-        single, pair = rest[:len(one)], np.zeros(len(one), np.int64)
-        pair[has] = rest[len(one):]
-        before = np.concatenate([[1], single[:-1]])
-        others = np.maximum(corpus - n[words.row], 1)
-        score = np.where(pair > 0, pair / np.maximum(before, 1), BACKOFF * np.maximum(single, 0.5) / others)
-        total = np.bincount(words.row, np.log(np.minimum(score, 1.0)), rows)
-    return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(n, pa.int64()), "log_score": pa.array(total),
-                     "mean_log_score": pa.array(np.where(n > 0, total / np.maximum(n, 1), 0), mask=n == 0)})
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
+        rest = np.zeros(len(words.hash), np.int64)
+        rest[last] = counts[np.cumsum(fresh) - 1] - np.repeat(often, often)
+        counts = counts[np.count_nonzero(fresh):]
+        if n == 1:
+            score = np.maximum(rest, 0.5) / others
+        else:
+            context = np.concatenate([[1], before[:-1]])
+            score = np.where(rest > 0, rest / np.maximum(context, 1), BACKOFF * score)
+        before = rest
+    return np.minimum(score, 1.0)
+
+
+def _score_block(order: int):
+    def score(docs: pa.Table, tables: pa.Table) -> pa.Table:
+        words = split_words(docs["text"].combine_chunks() if docs.num_rows else pa.array([], pa.string()))
+        rows, n = docs.num_rows, np.diff(words.first)
+        total = np.zeros(rows)
+        if len(words.hash):
+            tables = tables.sort_by("part")
+            counts = np.concatenate([_unpack(t) for t in tables["totals"].to_pylist()]).view(np.int64)
+            scores = _word_scores(words, counts, sum(tables["words"].to_pylist()), order)
+            total = np.bincount(words.row, np.log(scores), rows)
+        return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(n, pa.int64()), "log_score": pa.array(total),
+                         "mean_log_score": pa.array(np.where(n > 0, total / np.maximum(n, 1), 0), mask=n == 0)})
+    return score
+
+
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Language-model scores of every document, by the counts of all others.
 
-    Words are runs of bytes other than ASCII white space. Returns ``doc_id``,
-    ``n_words`` (long), ``log_score`` (sum of the words' log scores) and
-    ``mean_log_score`` (per word; near 0: predictable, null without words),
-    one row per input row. Null and empty texts have no words and a sum of 0.
-    A word that no other document has counts as half an occurrence. Repeated
-    rows are documents of their own and vouch for each other. An empty table
-    gives an empty result.
+    Words are runs of bytes other than ASCII white space; n-grams have up to
+    ``order`` of them. Returns ``doc_id``, ``n_words`` (long), ``log_score``
+    (sum of the words' log scores) and ``mean_log_score`` (per word; near 0:
+    predictable, null without words), one row per input row. Null and empty
+    texts have no words and a sum of 0. A word that no other document has
+    counts as half an occurrence. N-grams that would begin before the text
+    count as unknown. Repeated rows are documents of their own and vouch for
+    each other. An empty table gives an empty result.
     """
     rows = docs.count()
     blocks, parts = rows // _BLOCK_ROWS + 1, rows // _PART_ROWS + 1
     placed = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-    asked = placed.groupBy("block").applyInArrow(_count_block(parts), "part int, block long, keys binary, counts binary")
-    known = asked.groupBy("part").applyInArrow(_sum_part, "block long, part int, totals binary, words long")
+    asked = placed.groupBy("block").applyInArrow(
+        _count_block(parts, order), "part int, block long, keys binary, counts binary")
+    known = asked.groupBy("part").applyInArrow(_sum_part(parts), "block long, part int, totals binary, words long")
     return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _score_block, "doc_id long, n_words long, log_score double, mean_log_score double")
+        _score_block(order), "doc_id long, n_words long, log_score double, mean_log_score double")

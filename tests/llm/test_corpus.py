@@ -76,23 +76,35 @@ def test_embedding_links_match_brute_force(spark, chunk):
     assert pairs and found == {i: (links[i], group[i], group[i] == i) for i in group}
 
 
-def test_backoff_scores_match_brute_force(odd_docs):
+@pytest.mark.parametrize("order", [2, 5])
+def test_backoff_scores_match_brute_force(odd_docs, order):
+    def grams(words):
+        return Counter(tuple(words[i:i + n]) for n in range(1, order + 1) for i in range(len(words) - n + 1))
+
     words = {d: t.encode().split() for d, t in texts(odd_docs).items()}
-    one, two = Counter(), Counter()
-    for w in words.values():
-        one.update(w)
-        two.update(zip(w, w[1:]))
-    found = {r.doc_id: r for r in backoff_lm.score_documents(odd_docs.where("doc_id is not null")).collect()}
+    corpus = sum((grams(w) for w in words.values()), Counter())
+    found = {r.doc_id: r for r in backoff_lm.score_documents(odd_docs.where("doc_id is not null"), order).collect()}
     for doc, w in words.items():
-        own, pairs, total = Counter(w), Counter(zip(w, w[1:])), 0.0
+        own, total, rest = grams(w), 0.0, sum(map(len, words.values())) - len(w)
         for i, word in enumerate(w):
-            pair = two[w[i - 1], word] - pairs[w[i - 1], word] if i else 0
-            rest = sum(one.values()) - len(w)
-            score = pair / (one[w[i - 1]] - own[w[i - 1]]) if pair else 0.4 * max(one[word] - own[word], 0.5) / rest
+            score = max(corpus[word,] - own[word,], 0.5) / rest
+            for n in range(2, order + 1):
+                gram = tuple(w[i - n + 1:i + 1]) if i >= n - 1 else ()
+                known = corpus[gram] - own[gram]
+                score = known / (corpus[gram[:-1]] - own[gram[:-1]]) if known else 0.4 * score
             total += math.log(min(score, 1))
         assert math.isclose(found[doc].log_score, total, rel_tol=1e-9, abs_tol=1e-9) and found[doc].n_words == len(w)
 
 
+def test_known_passages_score_above_stitched_word_pairs(spark):
+    known = ["a b c d e f", "b d f a c e", "c f b e a d"]
+    rows = [(i, t) for i, t in enumerate(known * 3)] + [(100, "a b c d e f"), (101, "a b d f b e")]
+    found = {r.doc_id: r.log_score for r in backoff_lm.score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    pairs = {p for t in known for p in zip(t.split(), t.split()[1:])}
+    assert set(zip("abdfbe", "bdfbe")) <= pairs and found[100] > found[101] + 1
+
+
 def test_tokens_match_the_tokenizers_library(odd_docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
