@@ -44,7 +44,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     thinned out.
     """
     labelled = jobs.labelled_domains(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return mixing.draw(docs, mixing.fit_rates(docs, labelled, jobs.MIX, keep=[d for d in jobs.MIX if d != "low_quality"]))
+    return mixing.draw(docs, mixing.fit_rates(docs, labelled, jobs.MIX, thin=["low_quality"]))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -65,16 +65,20 @@ def memberships(docs: DataFrame, model: dict[str, list[float]]) -> DataFrame:
 
 
 def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], tokens: float | None = None,
-              keep: list[str] | None = None, tolerance: float = 1e-4, most_steps: int = 60) -> DataFrame:
+              thin: list[str] | None = None, tolerance: float = 1e-4, most_steps: int = 60) -> DataFrame:
     """Rate of every document in a mix whose domains have the weights ``targets``.
 
     ``targets`` gives each domain's share of the mix (scaled to a sum of one;
     a domain left out gets none). ``tokens`` is the size of the mix in words,
-    by default the documents' own, or as many as it takes for no domain named in
-    ``keep`` to shrink. Descent stops once every domain is within
+    by default the documents' own. Descent stops once every domain is within
     ``tolerance`` of its target, as a share of the mix, or after
     ``most_steps`` steps, when a target is out of reach.
 
+    With ``thin``, only documents of the domains it names can get a rate below
+    1; a document's label decides, or else its likeliest domain. The mix is then
+    by default as large as it takes for no other domain to shrink, and other
+    domains without a target keep their share of the documents' words.
+
     Returns ``doc_id``, ``n_tokens`` (long), ``domain`` (the likeliest),
     ``membership`` (its probability) and ``rate`` (double, 0 or more), one row
     per input row. Null and empty texts have no tokens and get the rate of
@@ -86,18 +90,30 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], t
         words = F.size(_features(F.col("text"))).cast("long")
         return docs.select("doc_id", words.alias("n_tokens"), F.lit(None).cast("string").alias("domain"),
                            F.lit(None).cast("double").alias("membership"), F.lit(1.0).alias("rate"))
-    members = materialize(memberships(docs, model))
     p = [F.col(f"p{i}") for i in range(len(model))]
-    weight = [max(0.0, targets.get(d, 0.0)) for d in model]
-    if not sum(weight):
-        raise ValueError("no target is positive for the domains " + json.dumps(list(model)))
+    best = F.greatest(*p) if len(p) > 1 else p[0]
+    domain = F.coalesce(*(F.when(x == best, F.lit(d)) for x, d in zip(p, model)))
+    members, least, whole = memberships(docs, model), F.lit(0.0), []
+    if thin is not None:
+        whole = [d for d in model if d not in thin]
+        known = labelled.dropna(subset=["doc_id", "domain"]).groupBy("doc_id").agg(
+            F.bool_or(~F.col("domain").isin(thin)).alias("whole"))
+        members = members.join(known, "doc_id", "left").withColumn(
+            "least", F.coalesce("whole", ~domain.isin(thin)).cast("double")).drop("whole")
+        least = F.col("least")
+    members = materialize(members)
 
     def totals(rate: Column) -> list[float]:
         return [x or 0.0 for x in members.agg(*(F.sum(F.col("n_tokens") * rate * x) for x in p)).first()]
 
     rate = F.lit(1.0)
     held = now = totals(rate)
-    grown = [h * sum(weight) / w for d, h, w in zip(model, held, weight) if w and d in (keep or ())]
+    weight = [max(0.0, targets.get(d, 0.0)) for d in model]
+    free = [h / max(sum(held), 1.0) if d in whole and not w else 0.0 for d, h, w in zip(model, held, weight)]
+    weight = [f or w * (1 - sum(free)) / (sum(weight) or 1.0) for f, w in zip(free, weight)]
+    if not sum(weight):
+        raise ValueError("no target is positive for the domains " + json.dumps(list(model)))
+    grown = [h * sum(weight) / w for d, h, w in zip(model, held, weight) if w and d in whole]
     size = tokens or max([*grown, sum(held) if not grown else 0.0])
     want = [size * w / sum(weight) for w in weight]
     for _ in range(most_steps):
@@ -106,10 +122,8 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], t
             break
         # The gradient for a document is its memberships times the domains' errors, scaled by the domains' sizes.
         step = sum((x * F.lit(o / max(h, 1.0)) for x, o, h in zip(p, over, held)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - step)
+        rate = F.greatest(least, rate - step)
         now = totals(rate)
-    best = F.greatest(*p) if len(p) > 1 else p[0]
-    domain = F.coalesce(*(F.when(x == best, F.lit(d)) for x, d in zip(p, model)))
     return members.select("doc_id", "n_tokens", domain.alias("domain"), best.alias("membership"), rate.alias("rate"))
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skyledger.llm import (backoff_lm, bpe, embedding_links, examples, fingerprints, jaccard_join, mixing, page_text,
                            quality, repeats, toxicity)
 
@@ -192,6 +193,21 @@ def test_mix_meets_its_targets(spark, data_dir):
                                                  - rates.where("domain = 'de'").agg(F.avg("rate")).first()[0]) < 0.1
 
 
+def test_mixing_keeps_every_good_document(spark, tmp_path):
+    # Made-up texts: each language has its own word endings, and so has text of low quality.
+    rng = random.Random(3)
+    endings = {"en": "ng", "de": "en", "it": "io", "low": "zz"}
+    text = lambda kind: " ".join(rng.choice("bcdfgh") + endings[kind] for _ in range(30))
+    rows = [(i, text(lang), lang, 1) for i, lang in enumerate(["en"] * 60 + ["de"] * 30 + ["it"] * 30)]
+    rows += [(200 + i, text("low"), "en", 0) for i in range(60)] + [(300 + i, text("low"), "en", 1) for i in range(5)]
+    rows += [(400 + i, text("it"), "it", None) for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    table.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.mix_domains(spark, table.select("doc_id", "text", "lang"), str(tmp_path))
+    kept = {r.doc_id for r in mixed.collect()}
+    assert {r[0] for r in rows if r[3] != 0} <= kept and len(kept) < len(rows)
+
+
 def test_empty_tables(odd_docs):
     none = odd_docs.limit(0)
     for result in (repeats.remove_repeats(none), jaccard_join.jaccard_groups(none), backoff_lm.score_documents(none),
