@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 _HASH_BITS = 40
 _KEPT_BITS = 3      # one shingle in 2**3 is kept
+_THRESHOLD = 1 << (_HASH_BITS - _KEPT_BITS)
 _BUCKET_ROWS = 5_000
 _MOST_BUCKETS = 10_000
 
@@ -29,7 +30,7 @@ def sketch(text: Column) -> Column:
 
     # One-element transforms give the words and the hashes a name, so that each is computed once.
     kept = F.transform(F.transform(F.array(words), hashes), lambda h: F.array_union(
-        F.array(F.array_min(h)), F.filter(h, lambda x: x < F.lit(1 << (_HASH_BITS - _KEPT_BITS)))))
+        F.array(F.array_min(h)), F.filter(h, lambda x: x < F.lit(_THRESHOLD))))
     return F.when(F.trim(F.translate(text, "\t\n\x0b\x0c\r", "     ")) == "", F.array().cast("array<bigint>")).otherwise(
         F.array_sort(kept[0]))
 
@@ -46,8 +47,14 @@ def resemblance(a: Column, b: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second has; 1 if the first has no words."""
-    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.lit(1)))
+    """Estimated share of the first text's shingles that the second has; 1 if the first has no words.
+
+    Only hashes below the threshold count, since every sketch keeps those of
+    its text. A short text may have none; its share is unknown then (null).
+    """
+    below = F.filter(a, lambda x: x < F.lit(_THRESHOLD))
+    return F.when(F.size(a) == 0, F.lit(1.0)).when(
+        F.size(below) > 0, F.size(F.array_intersect(below, b)) / F.greatest(F.size(below), F.lit(1)))
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:

@@ -179,6 +179,15 @@ def test_fingerprints_follow_edits(odd_docs, monkeypatch):
     assert all(len(f) == 1 for f in same.values()) and found[2].near_next == 1.0
 
 
+def test_short_texts_are_contained_in_a_long_one(spark):
+    words = [f"w{i}" for i in range(600)]
+    rows = [(" ".join(words[i:i + 12]), " ".join(words)) for i in range(0, 588, 6)]
+    pairs = spark.createDataFrame(rows, "short string, long string").select(
+        fingerprints.sketch(F.col("short")).alias("a"), fingerprints.sketch(F.col("long")).alias("b"))
+    found = Counter(r[0] for r in pairs.select(fingerprints.containment(F.col("a"), F.col("b"))).collect())
+    assert set(found) == {1.0, None} and found[1.0] > found[None]
+
+
 def test_mix_meets_its_targets(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     labelled = docs.join(labels, "doc_id").select("doc_id", F.col("lang").alias("domain"))
