@@ -2,7 +2,7 @@
 and clusters of nearby places. All are exact and avoid comparing every pair
 (see ``skyledger.operators.spatial``)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import round_exact
@@ -74,6 +74,7 @@ def proximity_components(dim_local: DataFrame, radius_km: float = 5.0) -> DataFr
         labels = jumped
         if changed == 0:
             break
-    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    return labels.select(F.col("node").cast("int").alias("sk_local"), F.col("label").cast("int").alias("componente"),
-                         size.cast("bigint").alias("tamanho"))
+    # Written first, so that adaptive execution can split a giant component's rows in the join.
+    sizes = materialize(labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamanho")))
+    return labels.join(sizes, "label").select(
+        F.col("node").cast("int").alias("sk_local"), F.col("label").cast("int").alias("componente"), "tamanho")

@@ -78,6 +78,15 @@ def test_components_equal_union_find(spark, data_dir):
     assert got == want
 
 
+def test_component_sizes_are_not_gathered_by_component(spark, capsys):
+    from skyledger.plans.places import proximity_components
+    rows = [(i, 10.0, i * 0.02) for i in range(1, 21)] + [(30, 50.0, 0.0), (31, None, None)]
+    found = proximity_components(spark.createDataFrame(rows, "sk_local int, latitude double, longitude double"))
+    assert {tuple(r) for r in found.collect()} == {(i, 1, 20) for i in range(1, 21)} | {(30, 30, 1)}
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_regression_matches_numpy(spark, data_dir):
     from skyledger.plans import analytics
     from skyledger.plans.models import regression_rows
