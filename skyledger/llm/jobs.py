@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (backoff_lm, bpe, embedding_links, fingerprints, jaccard_join, mixing, page_text, quality,
-                           repeats, toxicity)
+from skyledger.llm import (backoff_lm, bpe, centroids, embedding_links, fingerprints, jaccard_join, merkle, mixing,
+                           page_text, quality, repeats, shards, toxicity)
 from skyledger.llm.examples import fold
 
 #: Shares of the training mix by domain: good text of each language, and text of low quality in any.
@@ -95,3 +95,31 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     parameters = quality.learn_quality(docs, _table(spark, folder, "labels"))
     return _scored(quality.score_quality(docs, parameters), 0.3)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle digests and proof of every document, and what the proofs say of a copy with changed lengths.
+
+    In the copy, about a seventh of the documents claim one character more. Their proofs must fail, all others hold.
+    """
+    docs = _table(spark, folder, "documents")
+    claimed = F.col("n_chars") + (F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 0).cast("int")
+    parts = ["doc_id", "source", "lang", "n_chars", "text"]
+    copy = merkle.leaf_digest(*(claimed if c == "n_chars" else F.col(c) for c in parts))
+    proved = merkle.prove_rows(docs.withColumn("copy", copy), parts, keep=["copy"])
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        merkle.fold(F.col("copy"), F.col("proof")).alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document, in 16 shards of near equal size in bytes."""
+    return shards.assign_shards(_table(spark, folder, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding after ten rounds of k-means with eight centroids."""
+    found = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
