@@ -7,13 +7,14 @@ aggregation); ``line_no`` is near-unique, so that shuffle cannot skew.
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas, vocab
 from skyledger.functions import decode_html_entities, normalize_text, parse_number
 from skyledger.functions.dates import lag_days, parse_us_date, parse_us_datetime
 from skyledger.operators.cleaning import country_from_city
+from skyledger.sources.raw import read_report_export
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +95,18 @@ def stage_reports(raw: DataFrame, observation: Observation | None = None) -> Dat
     return schemas.conform(typed.where(F.col("data_completa").isNotNull()), schemas.STAGING)
 
 
+def stage_export(spark: SparkSession, path: str, wh: "Warehouse") -> DataFrame:
+    """Write the staging table from the report export at ``path``, a Latin-1 CSV file.
+
+    ``line_no`` is a record's position in the export; a record without a
+    valid sighting time is left out but keeps its position. Replaces what an
+    earlier run staged.
+    """
+    typed = type_reports(read_report_export(spark, path).select(*STAGING_INPUT))
+    wh.replace(schemas.STAGING.name, typed.where(F.col("data_completa").isNotNull()))
+    return wh[schemas.STAGING.name]
+
+
 def log_outliers(observation: Observation) -> dict:
     """Log the counts an observed staging write gathered."""
     counts = observation.get

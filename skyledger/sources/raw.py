@@ -6,8 +6,10 @@ text is typed by the cleaning operators, never by inference.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.schemas import RAW_SCHEMAS, SIGHTING_REPORTS
+from skyledger.sources.csv_records import scan_csv
 
 
 def raw_path(raw_dir: str, table: str) -> str:
@@ -33,36 +35,6 @@ def scan_parquet(spark: SparkSession, path: str, columns=None, view: str | None
     return df
 
 
-# Tokens a spreadsheet-style reader treats as missing values.
-MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "n/a", "#N/A", "None"]
-
-
-def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", schema=None,
-             multiline: bool = False, null_tokens=MISSING_TOKENS) -> DataFrame:
-    """Read a headed CSV export as text columns (or with ``schema``).
-
-    ``latin-1`` is accepted as a spelling of ISO-8859-1. Quoted fields may
-    contain doubled quotes. Missing-value tokens become NULL after the read.
-    ``multiline`` allows line breaks inside quotes but stops file splitting,
-    so it is off by default.
-    """
-    from pyspark.sql import functions as F
-
-    charset = "ISO-8859-1" if encoding.lower().replace("_", "-") in ("latin-1", "latin1") else encoding
-    reader = (spark.read.option("header", True).option("encoding", charset)
-              .option("escape", '"').option("multiLine", multiline))
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(path)
-    tokens = set(null_tokens or [])
-    if tokens:
-        df = df.select(*[
-            F.when(F.col(f"`{f.name}`").isin(*tokens), None).otherwise(F.col(f"`{f.name}`")).alias(f.name)
-            if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`")
-            for f in df.schema.fields])
-    return df
-
-
 # Headers of the report export that differ from the landed column names.
 EXPORT_HEADERS = {"duration_seconds": "duration (seconds)", "duration_hours_min": "duration (hours/min)",
                   "date_posted": "date posted", "longitude": "longitude "}
@@ -71,15 +43,13 @@ EXPORT_HEADERS = {"duration_seconds": "duration (seconds)", "duration_hours_min"
 def read_report_export(spark: SparkSession, path: str, encoding: str = "latin-1") -> DataFrame:
     """The report export, a headed CSV file, as landed report lines.
 
-    ``line_no`` ascends in file order and is unique, with gaps between file
-    splits. Columns that the export lacks are NULL.
+    ``line_no`` is the record's position in the file, from 1. Columns that
+    the export lacks are NULL.
     """
-    from pyspark.sql import functions as F
-
-    lines = scan_csv(spark, path, encoding=encoding).withColumn("line_no", F.monotonically_increasing_id() + 1)
+    records = scan_csv(spark, path, encoding, number="line_no")
     headers = {f.name: EXPORT_HEADERS.get(f.name, f.name) for f in SIGHTING_REPORTS}
-    return lines.select(*[
-        (F.col(f"`{headers[f.name]}`") if headers[f.name] in lines.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+    return records.select(*[
+        (F.col(f"`{headers[f.name]}`") if headers[f.name] in records.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in SIGHTING_REPORTS])
 
 

@@ -1,11 +1,16 @@
 """Scans and sinks round trips in fresh scratch folders."""
 
+import csv
+import io
 import os
 import tempfile
+from random import Random
 
-from skyledger.plans.staging import stage_reports
-from skyledger.plans.warehouse import reload_table
-from skyledger.schemas import EXTRA_REPORT, SIGHTING_REPORTS
+import pytest
+
+from skyledger.plans.staging import stage_export, stage_reports
+from skyledger.plans.warehouse import Warehouse, create_star_schema, reload_table
+from skyledger.schemas import EXTRA_REPORT, SIGHTING_REPORTS, STAGING
 from skyledger.sources import read_report_export, scan_csv, scan_jsonl, scan_parquet, write_parquet
 
 
@@ -16,7 +21,7 @@ def test_scan_latin1_csv_with_spaced_header_and_missing_tokens(spark):
     text = 'datetime,city,"longitude "\n10/10/1949 20:30,s\xe3o paulo,-46.6\n1/1/2000 0:00,NA,"1,5"\n'
     with open(path, "wb") as f:
         f.write(text.encode("latin-1"))
-    rows = scan_csv(spark, path, encoding="latin-1").collect()
+    rows = scan_csv(spark, path, encoding="latin-1", null_tokens=["NA"]).collect()
     assert [r["city"] for r in rows] == ["são paulo", None]
     assert rows[1]["longitude "] == "1,5"
 
@@ -69,3 +74,45 @@ def test_export_stages_like_its_landed_lines(spark):
         SIGHTING_REPORTS)
     got = sorted(stage_reports(read_report_export(spark, path)).collect())
     assert got == sorted(stage_reports(landed).collect()) and len(got) == 2
+
+
+def _csv(rows, newline="\r\n"):
+    out = io.StringIO()
+    csv.writer(out, lineterminator=newline).writerows(rows)
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("split_size", ["64", "1000", "128m"])
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_records_keep_their_positions_however_files_are_split(spark, split_size, newline):
+    folder = tempfile.mkdtemp(prefix="run-")
+    random = Random(7)
+    # Made-up records with line breaks, quotes and commas inside fields, and words that some readers take for nulls.
+    texts = ["", "NA", "null", "n/a", "caf\xe9", 'say "hi"', "a, b", "two\nlines", "\n", 'x\n"\n"\n,', "\n\n\nlong " * 30, "plain"]
+    rows = [[random.choice(texts), str(i), random.choice(texts)] for i in range(400)]
+    for name, part in (("a.csv", rows[:150]), ("b.csv", rows[150:])):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(_csv([["left", "i", "right "], *part], newline).encode("latin-1"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    try:
+        got = scan_csv(spark, folder, encoding="latin-1", number="at").orderBy("at").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in got] == [(i + 1, *(v or None for v in row)) for i, row in enumerate(rows)]
+
+
+def test_staged_export_keeps_positions_and_words(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    # Made-up export: the second report has no valid time, the third a line break and the word NA.
+    with open(os.path.join(folder, "export.csv"), "wb") as f:
+        f.write(_csv([["datetime", "city", "state", "country", "shape", "duration (seconds)", "duration (hours/min)", "comments",
+                       "date posted", "latitude", "longitude "],
+                      ["1/2/2000 5:07", "reno", "nv", "us", "disk", "12", "", "", "1/5/2000", "39.5", "-119.8"],
+                      ["soon", "reno", "nv", "us", "disk", "12", "", "", "1/5/2000", "39.5", "-119.8"],
+                      ["1/2/2000 6:00", "na", "NA", "", "", "", "", "two\nlines", "", "", ""]]).encode("latin-1"))
+    create_star_schema(spark, "export_test", f"{folder}/db", tables=[STAGING])
+    wh = Warehouse(spark, "export_test", f"{folder}/db")
+    for _ in range(2):
+        rows = stage_export(spark, f"{folder}/export.csv", wh).orderBy("line_no").collect()
+    assert [(r.line_no, r.data_completa.hour, r.cidade, r.estado, r.pais, r.shape) for r in rows] == [
+        (1, 5, "reno", "nv", "us", "disk"), (3, 6, "na", "na", "us", "unknown")]
