@@ -257,7 +257,7 @@ def staging_outlier_report(spark, raw_dir):
 
 def constraint_violations(spark, raw_dir):
     wh = warehouse(spark, raw_dir)
-    return quality.constraint_violations(wh.tables())
+    return quality.constraint_violations(wh.tables([schemas.STAGING.name, *schemas.STAR]))
 
 
 def model_checklist(spark, raw_dir):

@@ -11,6 +11,7 @@ older keys, and the next run yields exactly the tables of an uninterrupted run.
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from skyledger.operators.aggregates import count_rows
 from skyledger.plans import dimensions as dims
 from skyledger.plans.fact import build_fact
 from skyledger.plans.staging import log_outliers, stage_reports
-from skyledger.sources.raw import read_raw
+from skyledger.sources.raw import raw_path, read_raw
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,9 @@ ALL_TABLES = [schemas.STAGING] + schemas.STAR_TABLES + [schemas.AIRPORT_BRIDGE,
 _BRIDGE_COLUMNS = ["sk_aeroporto", "cidade", "estado", "pais"]
 
 
-def _ddl_type(dtype) -> str:
-    return dtype.simpleString()
+def _ddl_column(col: schemas.Col) -> str:
+    default = f" DEFAULT {col.default}" if col.default else ""
+    return f"`{col.name}` {col.dtype.simpleString()}{default}"
 
 
 def create_star_schema(spark: SparkSession, database: str, root: str, tables=None) -> list:
@@ -46,7 +48,7 @@ def create_star_schema(spark: SparkSession, database: str, root: str, tables=Non
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
     names = []
     for t in ALL_TABLES if tables is None else tables:
-        cols = ", ".join(f"`{c.name}` {_ddl_type(c.dtype)}" for c in t.columns)
+        cols = ", ".join(map(_ddl_column, t.columns))
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{t.name}` ({cols}) "
                   f"USING parquet LOCATION '{root}/{t.name}'")
         names.append(f"{database}.{t.name}")
@@ -182,6 +184,49 @@ def reload_table(df: DataFrame, table: str, spark: SparkSession | None = None) -
     spark.catalog.refreshTable(table)
 
 
+def processed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The star tables that have a file ``<table>.parquet`` in ``folder``."""
+    context = spark.sparkContext
+
+    def exists(path: str) -> bool:
+        path = context._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
+
+    paths = {name: raw_path(folder, name) for name in schemas.STAR}
+    return {name: spark.read.parquet(path) for name, path in paths.items() if exists(path)}
+
+
+def reload_warehouse(wh: Warehouse, processed: dict[str, DataFrame]) -> DataFrame:
+    """Replace the rows of the star tables that ``processed`` holds, whatever columns those have.
+
+    The fact is emptied before any dimension changes and loaded last, so an
+    interrupted reload leaves no fact that points at other keys; if
+    ``processed`` has no fact, the fact keeps its rows. Columns go by name:
+    those the table lacks are ignored, those the file lacks take the table's
+    default. Returns, for each table (``tabela``) and column (``coluna``), where its
+    values come from (``origem``: ``arquivo``, ``padrao`` for defaults, ``mantida`` without a
+    file), the table's rows (``linhas``) and those with a value (``preenchidas``).
+    """
+    if schemas.FACT in processed:
+        wh.empty(schemas.FACT)
+    for t in schemas.STAR_TABLES:  # the fact stands last
+        if t.name in processed:
+            reload_table(processed[t.name], wh.qualified(t.name), wh.spark)
+    return reduce(DataFrame.unionByName, (_filled(wh[t.name], t, processed.get(t.name)) for t in schemas.STAR_TABLES))
+
+
+def _filled(rows: DataFrame, table: schemas.TableDef, source: DataFrame | None) -> DataFrame:
+    """One row per column of a reloaded table, counted in a single pass."""
+    def origin(column: str) -> str:
+        return "mantida" if source is None else "arquivo" if column in source.columns else "padrao"
+
+    counts = rows.agg(F.count(F.lit(1)).alias("linhas"), *(F.count(c).alias(f"n_{c}") for c in table.names))
+    columns = F.array(*(F.struct(F.lit(c).alias("coluna"), F.lit(origin(c)).alias("origem"),
+                                 F.col(f"n_{c}").alias("preenchidas")) for c in table.names))
+    return counts.select("linhas", F.explode(columns).alias("c")).select(
+        F.lit(table.name).alias("tabela"), "c.coluna", "c.origem", "linhas", "c.preenchidas")
+
+
 def table_counts(wh: Warehouse, names=None, count_col: str = "linhas") -> DataFrame:
     """Row count of each existing table, flagging empty ones."""
     names = names or [t.name for t in schemas.STAR_TABLES]

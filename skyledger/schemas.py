@@ -94,6 +94,7 @@ class Col:
     dtype: object
     not_null: bool = False
     length: int | None = None  # VARCHAR(n)
+    default: str | None = None  # SQL literal that rows without the column take
 
 
 @dataclass(frozen=True)
@@ -115,8 +116,8 @@ class TableDef:
         return StructType([StructField(c.name, c.dtype, True) for c in self.columns])
 
 
-def _c(name, dtype, not_null=False, length=None):
-    return Col(name, dtype, not_null, length)
+def _c(name, dtype, not_null=False, length=None, default=None):
+    return Col(name, dtype, not_null, length, default)
 
 
 S, I, L, D, B = StringType(), IntegerType(), LongType(), DoubleType(), BooleanType()
@@ -167,8 +168,8 @@ FATO_AVISTAMENTO = TableDef("fato_avistamento", [
     _c("sk_avistamento", L, True), _c("sk_tempo", I, True), _c("sk_local", I, True),
     _c("sk_formato", I, True), _c("sk_fonte", I, True), _c("sk_clima", I),
     _c("sk_aeroporto", I), _c("sk_evento_espacial", I), _c("sk_interesse_cultural", I),
-    _c("duracao_segundos", D), _c("duracao_suspeita", B, True), _c("lag_reporte_dias", I),
-    _c("latitude", D), _c("longitude", D), _c("quantidade_relato", I, True)])
+    _c("duracao_segundos", D), _c("duracao_suspeita", B, True, default="false"), _c("lag_reporte_dias", I),
+    _c("latitude", D), _c("longitude", D), _c("quantidade_relato", I, True, default="1")])
 
 # The nine star-schema tables, dimensions first and the fact last.
 STAR_TABLES = [DIM_TEMPO, DIM_LOCAL, DIM_FORMATO, DIM_FONTE, DIM_CLIMA, DIM_AEROPORTO,

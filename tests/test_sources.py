@@ -9,8 +9,8 @@ from random import Random
 import pytest
 
 from skyledger.plans.staging import stage_export, stage_reports
-from skyledger.plans.warehouse import Warehouse, create_star_schema, reload_table
-from skyledger.schemas import EXTRA_REPORT, SIGHTING_REPORTS, STAGING
+from skyledger.plans.warehouse import Warehouse, create_star_schema, processed_tables, reload_table, reload_warehouse
+from skyledger.schemas import EXTRA_REPORT, SIGHTING_REPORTS, STAGING, STAR_TABLES
 from skyledger.sources import read_report_export, scan_csv, scan_jsonl, scan_parquet, write_parquet
 
 
@@ -116,3 +116,27 @@ def test_staged_export_keeps_positions_and_words(spark):
         rows = stage_export(spark, f"{folder}/export.csv", wh).orderBy("line_no").collect()
     assert [(r.line_no, r.data_completa.hour, r.cidade, r.estado, r.pais, r.shape) for r in rows] == [
         (1, 5, "reno", "nv", "us", "disk"), (3, 6, "na", "na", "us", "unknown")]
+
+
+def test_reload_fills_what_files_lack_by_the_tables_defaults(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    create_star_schema(spark, "reload_star_test", f"{folder}/db")
+    wh = Warehouse(spark, "reload_star_test", f"{folder}/db")
+    wh.replace("dim_fonte", spark.createDataFrame([(9, "kept")], "sk_fonte int, nome_fonte string"))
+    # Made-up files: a fact whose columns stand in another order and partly lack, a dimension with one too many.
+    spark.createDataFrame([(5.0, 3, 8), (None, 4, 9)], "latitude double, sk_local long, sk_avistamento int").write.parquet(
+        f"{folder}/files/fato_avistamento.parquet")
+    spark.createDataFrame([("x", 3, "reno")], "more string, sk_local int, cidade string").write.parquet(
+        f"{folder}/files/dim_local.parquet")
+    for _ in range(2):
+        report = reload_warehouse(wh, processed_tables(spark, f"{folder}/files")).collect()
+    fact = wh["fato_avistamento"].orderBy("sk_avistamento").collect()
+    assert [(r.sk_avistamento, r.sk_local, r.latitude, r.duracao_suspeita, r.quantidade_relato, r.sk_tempo) for r in fact] == [
+        (8, 3, 5.0, False, 1, None), (9, 4, None, False, 1, None)]
+    got = {(r.tabela, r.coluna): (r.origem, r.linhas, r.preenchidas) for r in report}
+    assert len(got) == len(report) == sum(len(t.columns) for t in STAR_TABLES)
+    assert got["fato_avistamento", "latitude"] == ("arquivo", 2, 1)
+    assert got["fato_avistamento", "quantidade_relato"] == ("padrao", 2, 2)
+    assert got["fato_avistamento", "sk_tempo"] == ("padrao", 2, 0)
+    assert got["dim_local", "cidade"] == ("arquivo", 1, 1) and got["dim_local", "regiao"] == ("padrao", 1, 0)
+    assert got["dim_fonte", "nome_fonte"] == ("mantida", 1, 1) and got["dim_tempo", "ano"] == ("mantida", 0, 0)
