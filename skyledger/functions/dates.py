@@ -65,6 +65,13 @@ def hours_since(col: Column, start: str) -> Column:
     return days * 24 + (F.hour(col) - F.hour(base))
 
 
+def seconds_since(col: Column, start: str) -> Column:
+    """Seconds from ``start`` (``yyyy-MM-dd HH:mm:ss``) to a TIMESTAMP_NTZ, in no time zone."""
+    base = F.lit(start).cast("timestamp_ntz")
+    seconds = [F.hour(x) * 3600 + F.minute(x) * 60 + F.second(x) for x in (col, base)]
+    return F.datediff(F.to_date(col), F.to_date(base)).cast("long") * 86400 + seconds[0] - seconds[1]
+
+
 def year_month(col: Column) -> Column:
     """``yyyyMM`` text of a date or TIMESTAMP_NTZ, from its calendar fields."""
     return F.format_string("%04d%02d", F.year(col), F.month(col))

@@ -8,6 +8,7 @@ vectors have no seam at the antimeridian and no singularity at the poles.
 """
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,3 +136,82 @@ def sites_within(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
     cand = _candidates(pts, sts, h).where(F.col("__km") <= F.lit(float(radius_km)))
     return cand.select(F.col("__pid").alias(point_id), F.col("__sid").alias(site_id),
                        *site_cols, F.col("__km").alias("distance_km"))
+
+
+def pairs_nearby(left: DataFrame, right: DataFrame, seconds: int, km: float) -> DataFrame:
+    """Pairs of rows at most ``seconds`` apart in time and ``km`` on the sphere.
+
+    Both sides have ``id``, ``second`` (long), ``latitude`` and ``longitude``; rows with
+    a NULL in the last three match nothing. Time and space are cut together
+    into boxes twice as wide as the limits. A right row stands in its own box, a
+    left row in the boxes its limits reach into, two at most along each axis, so
+    each pair meets once and one place or one hour alone never fills a box.
+    Returns (left_id, right_id, seconds = right minus left, km).
+    """
+    reach = min(max(chord_for_km(km) * (1 + 1e-9), 1e-6), 2.0)
+    sizes = [("x", reach), ("y", reach), ("z", reach), ("second", seconds)]
+
+    def placed(df: DataFrame, prefix: str) -> DataFrame:
+        known = df.dropna(subset=["second", "latitude", "longitude"])
+        return _with_vector(known, "latitude", "longitude", "").select(
+            *(F.col(c).alias(f"{prefix}{c}") for c in ("id", "latitude", "longitude", "second", "x", "y", "z")))
+
+    def box(column, size):
+        return F.floor(column / (2 * size)).cast("long")
+
+    a, b = placed(left, "a_"), placed(right, "b_")
+    for name, size in sizes:
+        at = F.col(f"a_{name}")
+        a = a.withColumn(f"__{name}", F.explode(F.sequence(box(at - size, size), box(at + size, size))))
+        b = b.withColumn(f"__{name}", box(F.col(f"b_{name}"), size))
+    pairs = a.join(b, [f"__{name}" for name, _ in sizes]).select(
+        F.col("a_id").alias("left_id"), F.col("b_id").alias("right_id"), (F.col("b_second") - F.col("a_second")).alias("seconds"),
+        haversine_km(F.col("a_latitude"), F.col("a_longitude"), F.col("b_latitude"), F.col("b_longitude")).alias("km"))
+    return pairs.where((F.abs("seconds") <= seconds) & (F.col("km") <= float(km)))
+
+
+def groups_nearby(points: DataFrame, km: float, seconds: int | None = None) -> DataFrame:
+    """Groups of points linked by chains of neighbours at most ``km``, and ``seconds``, apart.
+
+    ``points`` has ``id`` (unique), ``latitude``, ``longitude`` and, with ``seconds``, ``second``.
+    Points that share a box too small to hold two unlinked ones are one node
+    from the start, so a crowd at one place costs one node and not all its pairs;
+    only links between nodes are searched. Returns (id, group), the group's
+    smallest id; points with a NULL coordinate or time are left out.
+    """
+    known = points.dropna(subset=["latitude", "longitude"] + (["second"] if seconds is not None else []))
+    if seconds is None:
+        known = known.withColumn("second", F.lit(0).cast("long"))
+    side = max(chord_for_km(km) * (1 - 1e-9) / math.sqrt(3), 1e-9)
+    x, y, z = (F.floor(v / side) for v in unit_vector(F.col("latitude"), F.col("longitude")))
+    boxed = known.select("id", "latitude", "longitude", "second", x.alias("x"), y.alias("y"), z.alias("z"),
+                         F.floor(F.col("second") / ((seconds or 0) + 1)).alias("t"))
+    nodes = boxed.groupBy("x", "y", "z", "t").agg(F.min("id").alias("node"))
+    placed = materialize(boxed.join(nodes, ["x", "y", "z", "t"]).select("id", "node", "latitude", "longitude", "second"))
+    spots = placed.select(F.col("node").alias("id"), "latitude", "longitude", "second").distinct()
+    links = pairs_nearby(spots, spots, max(seconds or 0, 1), km).where("left_id < right_id").select("left_id", "right_id").distinct()
+    groups = connected_groups(links)
+    return placed.join(groups, F.col("node") == F.col("member"), "left").select(
+        "id", F.coalesce("group", "node").alias("group"))
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """(member, group) for every node in a table of links, two columns of ids; the group is its smallest id.
+
+    Labels start as the nodes themselves. In each round a node takes the
+    smallest label around it, then its label's label, which halves the way to
+    go; every round is checkpointed. Ends when no label changes.
+    """
+    a, b = links.columns
+    edges = materialize(links.select(F.col(a).alias("src"), F.col(b).alias("dst")).union(links.select(b, a)))
+    labels = materialize(edges.groupBy(F.col("src").alias("member")).agg(F.min("dst").alias("group")).select(
+        "member", F.least("member", "group").alias("group")))
+    while True:
+        around = edges.join(labels, F.col("dst") == F.col("member")).groupBy("src").agg(F.min("group").alias("near"))
+        least = labels.join(around, F.col("member") == F.col("src")).select("member", F.least("group", "near").alias("group"))
+        jumped = materialize(least.alias("a").join(least.alias("b"), F.col("a.group") == F.col("b.member")).select(
+            F.col("a.member").alias("member"), F.least("a.group", "b.group").alias("group")))
+        same = jumped.join(labels.withColumnRenamed("group", "old"), "member").where("group <> old").isEmpty()
+        labels = jumped
+        if same:
+            return labels

@@ -1,9 +1,8 @@
 """Analytic queries over the star schema: when and where reports peak.
 
 Each query takes a warehouse (``wh[name]`` gives a table) and returns a lazy
-DataFrame. Fact rows are enriched by broadcast joins with size-checked
-dimension projections, so the fact is never shuffled to join; aggregations
-are partial per partition before their one shuffle on the grouping key.
+DataFrame. Fact rows are counted by dimension key first, partially in every
+task, and only those counts are joined with dimensions.
 Series that must include empty periods (days, months, years) are generated
 over the observed span, which is bounded by the calendar, not by the data.
 """
@@ -47,7 +46,7 @@ def tally(wh, by=(), time_cols=(), place_cols=(), shape_cols=(), where=None) ->
     return out
 
 
-def _year():
+def sighting_year():
     """Sighting year of a fact row, from its hour key alone: grouping by it
     counts few keys, where the hour would shuffle nearly every report."""
     start = F.lit(CALENDAR_START).cast("timestamp_ntz")
@@ -285,7 +284,7 @@ def rolling_12_month_trend(wh, months: int = 12) -> DataFrame:
 def year_over_year_by_region(wh) -> DataFrame:
     """Yearly counts per region from its first to its last year (empty years
     as 0) with the previous year's count and the change in percent."""
-    rows = tally(wh, [_year()], place_cols=["regiao"])
+    rows = tally(wh, [sighting_year()], place_cols=["regiao"])
     yearly = _sum_by(rows, ["regiao", "ano"])
     spans = yearly.groupBy("regiao").agg(F.min("ano").alias("lo"), F.max("ano").alias("hi"))
     years = spans.select("regiao", F.explode(F.sequence("lo", "hi")).alias("ano"))
@@ -300,7 +299,7 @@ def year_over_year_by_region(wh) -> DataFrame:
 
 def hotspot_cells_by_decade(wh, k: int = 10) -> DataFrame:
     """The k busiest one-degree cells (rounded half up) of each decade."""
-    rows = tally(wh, [_year(), F.round("latitude", 0).alias("lat_r"), F.round("longitude", 0).alias("lon_r")],
+    rows = tally(wh, [sighting_year(), F.round("latitude", 0).alias("lat_r"), F.round("longitude", 0).alias("lon_r")],
                  where=F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     decade = (F.floor(F.col("ano") / 10) * 10).cast("int").alias("decada")
     counted = _sum_by(rows.select(decade, "lat_r", "lon_r", N), ["decada", "lat_r", "lon_r"])
@@ -312,7 +311,7 @@ def hotspot_cells_by_decade(wh, k: int = 10) -> DataFrame:
 def report_lag_by_sighting_year(wh) -> DataFrame:
     """Per sighting year: count, exact median, mean and 0.9 quantile of the
     report lag in days (NULL lags ignored)."""
-    rows = tally(wh, [_year(), "lag_reporte_dias"], where=F.col("lag_reporte_dias").isNotNull())
+    rows = tally(wh, [sighting_year(), "lag_reporte_dias"], where=F.col("lag_reporte_dias").isNotNull())
     lag = F.col("lag_reporte_dias")
     q = F.percentile(lag, [0.5, 0.9], F.col(N))
     mean = F.sum(lag.cast("bigint") * F.col(N)) / F.sum(N)
@@ -352,7 +351,7 @@ def top_places(wh, k: int = 20) -> DataFrame:
 
 def reports_by_year_region(wh) -> DataFrame:
     """Reports per (year, region) and each region's share of its year."""
-    rows = tally(wh, [_year()], place_cols=["regiao"])
+    rows = tally(wh, [sighting_year()], place_cols=["regiao"])
     counted = _sum_by(rows, ["ano", "regiao"])
     total = F.sum("qtd").over(Window.partitionBy("ano"))
     return counted.withColumn("pct_do_ano", F.round(F.lit(100.0) * F.col("qtd") / total, 2))

@@ -4,10 +4,9 @@ keys, with four optional keys and the report's measures.
 Plan shape: the time key is arithmetic (hours since the calendar start), so
 the 1.1-million-row calendar is never joined. Place and airport share one
 natural key and are resolved by a single join with a place table that
-carries both keys. Shape, source, launch-by-day, interest-by-month and
-climate lookups are small and broadcast after a size check, so the large
-side is shuffled at most once, by the place join, and adaptive execution
-splits the hot place if that join cannot be broadcast.
+carries both keys. Shape, launch-by-day, interest-by-month and climate
+lookups are joined without hints: Spark broadcasts what its own size check
+allows, and adaptive execution splits the hot place otherwise.
 """
 
 from pyspark.sql import DataFrame

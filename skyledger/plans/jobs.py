@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.plans import analytics as q
 from skyledger.plans import dimensions as dims
-from skyledger.plans import quality
+from skyledger.plans import matching, peaks, quality
 from skyledger.plans.staging import distinct_lines, outlier_counts, quarantine_reasons, stage_reports, type_reports
 from skyledger.plans import warehouse as wh_plans
 from skyledger.plans.warehouse import Warehouse
@@ -358,6 +358,51 @@ def flatten_launch_pages(spark, raw_dir):
     return flatten_json_pages(read_raw(spark, raw_dir, "launch_pages"))
 
 
+# -- reports of the same sighting ------------------------------------------
+
+def link_complementary_reports(spark, raw_dir):
+    """The main-source report of the same sighting for each complementary report."""
+    from skyledger.plans.ingest import parse_extra_reports as parse
+    extra, _ = parse(read_raw(spark, raw_dir, "extra_report_lines"))
+    return matching.link_complementary(matching.timed_reports(read_raw(spark, raw_dir, "sighting_reports")), extra)
+
+
+def find_shared_sightings(spark, raw_dir):
+    """Sightings that several reports tell of."""
+    return matching.shared_sightings(materialize(matching.timed_reports(read_raw(spark, raw_dir, "sighting_reports"))))
+
+
+def reconcile_new_delivery(spark, raw_dir):
+    """What each line of the later delivery means for those already landed."""
+    return matching.reconcile_delivery(read_raw(spark, raw_dir, "sighting_reports"), read_raw(spark, raw_dir, "report_updates"))
+
+
+# -- peaks -----------------------------------------------------------------
+
+def explain_report_peaks(spark, raw_dir):
+    """Places and months with unusually many reports, beside what may explain them."""
+    return peaks.explain_peaks(warehouse(spark, raw_dir), read_raw(spark, raw_dir, "airport_sites"))
+
+
+def measure_launch_effect(spark, raw_dir):
+    """Reports near each launch's pad around launch day, against the usual number there."""
+    return peaks.launch_effect(stage_sighting_reports(spark, raw_dir), materialize(
+        peaks.latest_launches(read_raw(spark, raw_dir, "launch_pages"))))
+
+
+def complete_recent_months(spark, raw_dir):
+    """Reports per sighting month, with those still to be posted estimated."""
+    return peaks.completed_months(matching.timed_reports(read_raw(spark, raw_dir, "sighting_reports")))
+
+
+def plan_weather_requests(spark, raw_dir):
+    """Weather requests by place and day, written as a table with one partition per lot."""
+    from skyledger.plans.places import weather_requests
+    wh = warehouse(spark, raw_dir)
+    wh.write_table("pedidos_clima", weather_requests(wh["staging"], wh["dim_local"]), partition_by="lote")
+    return wh["pedidos_clima"]
+
+
 # -- models ----------------------------------------------------------------
 
 def kmeans_report_hotspots(spark, raw_dir):
@@ -385,6 +430,14 @@ def export_warehouse(spark, raw_dir):
     return export_tables(wh.tables(), f"{wh.root}/exports")
 
 
+def publish_dashboard_cube(spark, raw_dir):
+    """All totals and subtotals of the dashboards, written as one small table."""
+    from skyledger.plans.publish import dashboard_cube
+    wh = warehouse(spark, raw_dir)
+    wh.write_table("cubo_painel", dashboard_cube(wh))
+    return wh["cubo_painel"]
+
+
 def publish_bi_views(spark, raw_dir):
     from skyledger.plans.publish import publish_views
     wh = warehouse(spark, raw_dir)

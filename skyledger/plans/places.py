@@ -1,13 +1,18 @@
 """Spatial queries: nearest airfield per report, airfields near each place,
-and clusters of nearby places. All are exact and avoid comparing every pair
+clusters of nearby places, and weather requests by place. All are exact and avoid comparing every pair
 (see ``skyledger.operators.spatial``)."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import round_exact
 from skyledger.operators.cleaning import filter_airports
-from skyledger.operators.spatial import nearest_site, sites_within
+from skyledger.operators.keys import assign_surrogate_key
+from skyledger.operators.spatial import groups_nearby, nearest_site, sites_within
+from skyledger.plans.dimensions import PLACE
 from skyledger.session import materialize
 
 
@@ -48,33 +53,27 @@ def sites_within_radius_per_place(dim_local: DataFrame, airports: DataFrame, rad
 def proximity_components(dim_local: DataFrame, radius_km: float = 5.0) -> DataFrame:
     """Connected components of places linked when within ``radius_km``.
 
-    Links come from the cube-bucketed range join. Labels start as the place
-    key and repeatedly take the smallest label among neighbours, then jump to
-    their label's label, which halves chain lengths each round; each round
-    is checkpointed and the loop ends when no label changes. Returns
-    (sk_local, componente = smallest key of the component, tamanho).
+    Returns (sk_local, componente = smallest key of the component, tamanho);
+    places without coordinates are left out.
     """
-    places = dim_local.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "sk_local", "latitude", "longitude")
-    pairs = sites_within(places, places.select(F.col("sk_local").alias("other"), F.col("latitude").alias("lat2"),
-                                               F.col("longitude").alias("lon2")),
-                         "sk_local", "other", "latitude", "longitude", "lat2", "lon2", radius_km)
-    edges = materialize(pairs.where(F.col("sk_local") != F.col("other")).select(
-        F.col("sk_local").alias("src"), F.col("other").alias("dst")))
-    labels = materialize(places.select(F.col("sk_local").alias("node"), F.col("sk_local").alias("label")))
-    while True:
-        via_edges = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label")
-        smallest = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = smallest.alias("a").join(smallest.alias("b"), F.col("a.label") == F.col("b.node")).select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.col("b.label")).alias("label"))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+    groups = materialize(groups_nearby(dim_local.select(F.col("sk_local").alias("id"), "latitude", "longitude"), radius_km))
     # Written first, so that adaptive execution can split a giant component's rows in the join.
-    sizes = materialize(labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamanho")))
-    return labels.join(sizes, "label").select(
-        F.col("node").cast("int").alias("sk_local"), F.col("label").cast("int").alias("componente"), "tamanho")
+    sizes = materialize(groups.groupBy("group").agg(F.count(F.lit(1)).alias("tamanho")))
+    return groups.join(sizes, "group").select(
+        F.col("id").cast("int").alias("sk_local"), F.col("group").cast("int").alias("componente"), "tamanho")
+
+
+def weather_requests(staging: DataFrame, dim_local: DataFrame, lot_size: int = 10_000) -> DataFrame:
+    """One historical-weather request per place and day of its reports, in lots of ``lot_size``.
+
+    Each place asks for its mean coordinates; places without any ask for
+    nothing. Requests are numbered in the order of place and day, so ``lote``
+    (from 1) has no gaps and only the last lot can be smaller.
+    """
+    wanted = staging.groupBy(*PLACE, F.to_date("data_completa").alias("dia")).agg(F.count(F.lit(1)).alias("relatos"))
+    places = dim_local.dropna(subset=["latitude", "longitude"]).select(
+        "latitude", "longitude", *(F.col(c).alias(f"__{c}") for c in PLACE))
+    located = wanted.join(places, reduce(and_, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in PLACE)))
+    numbered = assign_surrogate_key(located, "__n", [*PLACE, "dia"], dtype="bigint")
+    return numbered.select(*PLACE, "dia", "latitude", "longitude", "relatos",
+                           F.ceil(F.col("__n") / lot_size).cast("int").alias("lote"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.plans.analytics import sighting_year
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +64,23 @@ def publish_views(spark: SparkSession, source_db: str, target: str = "public", t
     return reduce(DataFrame.unionByName, parts)
 
 
+def dashboard_cube(wh) -> DataFrame:
+    """Totals of the fact by sighting year, country and shape group, with all subtotals.
+
+    A column summed over is NULL. The fact is first counted by year, place and
+    shape; the subtotals are then built from those counts in one pass.
+    ``locais`` counts a place once in every total that it belongs to.
+    """
+    counted = wh[schemas.FACT].groupBy(sighting_year(), "sk_local", "sk_formato").agg(
+        F.sum("quantidade_relato").alias("n"), F.sum("duracao_segundos").alias("seconds"),
+        F.count("duracao_segundos").alias("timed"), F.count_if("duracao_suspeita").alias("suspect"))
+    named = counted.join(wh["dim_local"].select("sk_local", "pais"), "sk_local").join(
+        wh["dim_formato"].select("sk_formato", "grupo_formato"), "sk_formato")
+    return named.cube("ano", "pais", "grupo_formato").agg(
+        F.sum("n").alias("relatos"), F.count_distinct("sk_local").alias("locais"),
+        F.try_divide(F.sum("seconds"), F.sum("timed")).alias("duracao_media"), F.sum("suspect").alias("suspeitas"))
+
+
 def truncate_warehouse(wh) -> DataFrame:
     """Empty the fact, then every dimension, keeping table definitions;
     (tabela, qtd) afterwards, by table name."""

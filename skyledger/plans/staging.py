@@ -35,9 +35,12 @@ def distinct_lines(raw: DataFrame, cols=STAGING_INPUT) -> DataFrame:
     return raw.select(*cols).distinct()
 
 
-def type_reports(lines: DataFrame) -> DataFrame:
+def type_reports(lines: DataFrame, exact_dates: bool = False) -> DataFrame:
     """Type and clean every report line, keeping undated ones (their
-    ``data_completa`` is NULL) so that outliers can be counted first."""
+    ``data_completa`` is NULL) so that outliers can be counted first.
+
+    ``data_completa`` is the full hour; ``exact_dates`` adds ``momento``, the
+    sighting time as given, and ``postagem``, the posting date."""
     city = decode_html_entities(normalize_text(F.col("city")))
     sighted = parse_us_datetime(F.col("datetime"))
     posted = parse_us_date(F.col("date_posted"))
@@ -54,7 +57,7 @@ def type_reports(lines: DataFrame) -> DataFrame:
         F.when(lag.between(0, MAX_LAG_DAYS), lag).alias("lag_reporte_dias"),
         parse_number(F.col("latitude")).alias("latitude"),
         parse_number(F.col("longitude")).alias("longitude"),
-        F.lit(vocab.SOURCES[0]).alias("fonte"))
+        F.lit(vocab.SOURCES[0]).alias("fonte"), *([sighted.alias("momento"), posted.alias("postagem")] if exact_dates else []))
     return typed.select(
         "line_no", "data_completa", "cidade", "estado",
         F.coalesce(F.col("pais"), country_from_city(F.col("cidade")),
@@ -64,7 +67,7 @@ def type_reports(lines: DataFrame) -> DataFrame:
         .when(F.col("__dur") > MAX_DURATION_S, F.lit(float(MAX_DURATION_S)))
         .otherwise(F.col("__dur")).alias("duracao_segundos"),
         F.coalesce(F.col("__dur") > MAX_DURATION_S, F.lit(False)).alias("duracao_suspeita"),
-        "lag_reporte_dias", "latitude", "longitude", "fonte")
+        "lag_reporte_dias", "latitude", "longitude", "fonte", *(["momento", "postagem"] if exact_dates else []))
 
 
 def outlier_counts(typed: DataFrame) -> DataFrame:

@@ -100,9 +100,11 @@ class Warehouse:
         """The same warehouse seen from another session."""
         return Warehouse(spark, self.database, self.root)
 
-    def write_table(self, name: str, df: DataFrame) -> None:
+    def write_table(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Create (if absent) and replace a helper table with ``df``'s schema.
 
+        With ``partition_by``, its last column, every value has files of its own.
+
         The input is checkpointed first, since it may read the table it
         replaces (an upsert).
         """
@@ -110,8 +112,9 @@ class Warehouse:
 
         df = materialize(df)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        parts = f"PARTITIONED BY (`{partition_by}`) " if partition_by else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) "
-                       f"USING parquet LOCATION '{self.root}/{name}'")
+                       f"USING parquet {parts}LOCATION '{self.root}/{name}'")
         df.select(*self[name].columns).write.insertInto(self.qualified(name), overwrite=True)
         self.refresh(name)
 

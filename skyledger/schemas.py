@@ -45,6 +45,7 @@ LAUNCH_PAGES = StructType([
 
 RAW_SCHEMAS = {
     "sighting_reports": SIGHTING_REPORTS,
+    "report_updates": SIGHTING_REPORTS,
     "extra_report_lines": EXTRA_REPORT_LINES,
     "airport_sites": AIRPORT_SITES,
     "launch_records": LAUNCH_RECORDS,
