@@ -1,9 +1,15 @@
 """Aggregation, deduplication, ranking and distribution operators."""
 
+import math
+from functools import reduce
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import round_half_even
+from skyledger.session import materialize
 
 
 def group_centroid(df: DataFrame, keys, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -103,6 +109,39 @@ def histogram(df: DataFrame, col: str, bins: int, weight: str | None = None) ->
             .select("bin", "inicio", "fim", F.coalesce("qtd", F.lit(0)).cast("bigint").alias("qtd")))
 
 
+def exact_percentiles(df: DataFrame, col: str, shares, weight: str | None = None) -> list:
+    """Exact percentiles of a column (linear interpolation at position
+    p * (n - 1)), None without values; NULLs don't count.
+
+    Values are counted, dealt out into ranges and totalled by range; only the
+    ranges that hold a wanted rank are then counted through. No task sees all
+    distinct values, and the driver gets one total per range.
+    """
+    c = F.col(col).cast("double")
+    counts = df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.sum(weight or F.lit(1)).cast("long").alias("n"))
+    ranged = materialize(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()))
+    totals = sorted(map(tuple, ranged.groupBy("part").agg(F.sum("n")).collect()))
+    size = sum(n for _, n in totals)
+    if not size:
+        return [None] * len(shares)
+    positions = [p * (size - 1) for p in shares]
+    ranks = sorted({r for x in positions for r in (math.floor(x), math.ceil(x))})
+    starts = dict(zip((part for part, _ in totals), accumulate((n for _, n in totals), initial=0)))
+    held = {part: [r for r in ranks if starts[part] <= r < starts[part] + n] for part, n in totals}
+    before = F.coalesce(*(F.when(F.col("part") == part, starts[part]) for part, found in held.items() if found))
+    upto = before + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    wanted = ranged.where(F.col("part").isin([part for part, found in held.items() if found])).select("v", "n", upto.alias("upto"))
+    inside = reduce(or_, ((F.col("upto") > r) & (F.col("upto") - F.col("n") <= r) for r in ranks))
+    rows = wanted.where(inside).collect()
+    at = {r: next(row.v for row in rows if row.upto - row.n <= r < row.upto) for r in ranks}
+
+    def between(x: float) -> float:
+        low, high = math.floor(x), math.ceil(x)
+        return at[low] if low == high else (high - x) * at[low] + (x - low) * at[high]
+
+    return [between(x) for x in positions]
+
+
 SUMMARY_COLUMNS = ["contagem", "media", "desvio", "minimo", "q1", "mediana", "q3", "maximo"]
 
 
@@ -110,17 +149,15 @@ def describe_column(df: DataFrame, col: str, digits: int = 1, weight: str | None
     """Count, mean, sample standard deviation, minimum, exact interpolated
     quartiles and maximum of ``col`` in one row, rounded half to even.
 
-    Quartiles use ``percentile``, which is exact (position p(n-1), linear
-    interpolation) and aggregates partially per partition. With ``weight``
-    each row stands for that many equal values: the quartiles use it as
-    frequency and the spread is computed in two passes around the mean.
+    Quartiles come from ``exact_percentiles``. With ``weight`` each row stands
+    for that many equal values; the spread is then computed in two passes
+    around the mean.
     """
     c = F.col(col).cast("double")
     if weight is None:
-        q = F.percentile(c, [0.25, 0.5, 0.75])
         stats = df.agg(F.count(c).alias("contagem"), F.avg(c).alias("media"),
                        F.stddev_samp(c).alias("desvio"), F.min(c).alias("minimo"),
-                       q.alias("q"), F.max(c).alias("maximo"))
+                       F.max(c).alias("maximo"))
     else:
         w = F.col(weight)
         rows = df.where(c.isNotNull())
@@ -132,8 +169,8 @@ def describe_column(df: DataFrame, col: str, digits: int = 1, weight: str | None
             F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("contagem"),
             F.lit(mean).cast("double").alias("media"),
             F.sqrt(spread / F.lit(n - 1 if n > 1 else None)).alias("desvio"),
-            F.min(c).alias("minimo"), F.percentile(c, [0.25, 0.5, 0.75], w).alias("q"),
-            F.max(c).alias("maximo"))
+            F.min(c).alias("minimo"), F.max(c).alias("maximo"))
+    quartiles = [F.lit(x).cast("double") for x in exact_percentiles(df, col, [0.25, 0.5, 0.75], weight)]
 
     def r(x: Column) -> Column:
         return round_half_even(x, digits)
@@ -141,8 +178,8 @@ def describe_column(df: DataFrame, col: str, digits: int = 1, weight: str | None
     return stats.select(
         "contagem", r(F.col("media")).alias("media"),
         r(F.when(F.col("contagem") > 1, F.col("desvio"))).alias("desvio"),
-        r(F.col("minimo")).alias("minimo"), r(F.col("q")[0]).alias("q1"),
-        r(F.col("q")[1]).alias("mediana"), r(F.col("q")[2]).alias("q3"),
+        r(F.col("minimo")).alias("minimo"), r(quartiles[0]).alias("q1"),
+        r(quartiles[1]).alias("mediana"), r(quartiles[2]).alias("q3"),
         r(F.col("maximo")).alias("maximo"))
 
 

@@ -52,3 +52,21 @@ def assign_surrogate_key(df: DataFrame, name: str, order, *, partitions: int | N
     row_in_part = F.col(_POS).bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     key = (offset + row_in_part + 1).cast(dtype)
     return positioned.select(key.alias(name), *df.columns)
+
+
+def number_by_line(df: DataFrame, name: str, line: str, order, width: int = 1 << 16) -> DataFrame:
+    """Add ``name`` = 1..N (long) in the order of ``line``, a position in a file, then ``order``.
+
+    Lines come in fixed ranges of ``width``, so their bounds need no sample and
+    no checkpoint: rows are dealt out by range once and numbered there. How many
+    rows come before each range is known from a count, which moves no rows.
+    Rows without a line come first; equal rows may swap numbers. ``df`` is
+    evaluated twice.
+    """
+    ranged = df.withColumn("__range", F.coalesce(F.floor(F.col(line) / width), F.lit(-1)))
+    counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("n"))  # one row for every ``width`` lines
+    before = F.coalesce(F.sum("n").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = counts.select(F.col("__range").alias("__of"), before.alias("__before"))
+    local = F.row_number().over(Window.partitionBy("__range").orderBy(line, *_order_columns(order)))
+    return ranged.withColumn(_POS, local).join(offsets, F.col("__range") == F.col("__of")).select(
+        (F.col("__before") + F.col(_POS)).alias(name), *df.columns)

@@ -52,19 +52,36 @@ def _candidates(points: DataFrame, sites: DataFrame, h: float) -> DataFrame:
         "__chord": chord})
 
 
+def _finest_occupied(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add ``__level``, the finest level whose cube around the point holds a site; 0 if there is none."""
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("__l")
+
+    def cubes(df: DataFrame, prefix: str, *cols) -> DataFrame:
+        at = df.select(*cols, levels, *(F.col(f"{prefix}{a}") for a in "xyz"))
+        return at.select(*cols, "__l", *(F.floor(F.col(f"{prefix}{a}") / _cube_side(F.col("__l"))).alias(f"__c{a}") for a in "xyz"))
+
+    held = cubes(sites, "s_").distinct()
+    finest = cubes(points, "p_", "__pid").join(held, ["__l", "__cx", "__cy", "__cz"]).groupBy("__pid").agg(F.max("__l").alias("__level"))
+    return points.join(finest, "__pid", "left").withColumn("__level", F.coalesce("__level", F.lit(0)))
+
+
+_LEVELS = 16  # cubes from the whole sphere down to some 400 m
+
+
+def _cube_side(level):
+    return F.pow(F.lit(2.0), 1 - level)
+
+
 def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: str,
-                 point_lat: str, point_lon: str, site_lat: str, site_lon: str,
-                 site_cols=(), start_km: float = 100.0, growth: float = 4.0) -> DataFrame:
+                 point_lat: str, point_lon: str, site_lat: str, site_lon: str, site_cols=()) -> DataFrame:
     """Exact nearest site of every point by haversine distance, no distance
     limit; ties go to the smaller ``site_id``.
 
     Returns (point_id, site_id, *site_cols, distance_km). Points with NULL
-    coordinates are skipped. Each round accepts the points whose best
-    candidate is closer than the cube side (no site outside the neighbourhood
-    can beat it) and retries the rest with cubes ``growth`` times larger;
-    once the side reaches 2 every site is a neighbour, so the search ends
-    after a few rounds. The points and each round's accepted rows are
-    checkpointed, so later rounds never recompute earlier ones.
+    coordinates are skipped; without sites there are no rows. Each point looks
+    at the finest cube around it that holds a site: the nearest one can't be
+    farther than that cube's diagonal. So where sites are dense a point meets
+    only those close by, and where they are sparse it looks as far as it must.
     """
     site_cols = [c for c in site_cols if c not in (site_id,)]
     pts = _with_vector(
@@ -75,43 +92,20 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
         sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
         .select(F.col(site_id).alias("__sid"), F.col(site_lat).alias("s_lat"),
                 F.col(site_lon).alias("s_lon"), *site_cols), "s_lat", "s_lon", "s_")
-    pts = materialize(pts)
-    total = pts.count()
-    h = chord_for_km(start_km)
-    accepted = []
-    resolved = 0
-    while total:
-        last = h >= 2.0
-        remaining = pts
-        if accepted:
-            done = accepted[0].select("__pid")
-            for part in accepted[1:]:
-                done = done.unionByName(part.select("__pid"))
-            remaining = pts.join(done, "__pid", "left_anti")
-        cand = _candidates(remaining, sts, h)
-        best = cand.groupBy("__pid").agg(F.min_by(
-            F.struct("__sid", *site_cols, "__km", "__chord"),
-            F.struct("__km", "__sid")).alias("b"))
-        best = best.select("__pid", "b.*")
-        if not last:
-            # Strictly inside the cube side, with a margin for rounding.
-            best = best.where(F.col("__chord") < F.lit(h * (1 - 1e-9)))
-        best = materialize(best.drop("__chord"))
-        accepted.append(best)
-        resolved += best.count()
-        if last or resolved >= total:
-            break
-        h = min(h * growth, 2.0)
-    if not accepted:
-        return sts.sparkSession.createDataFrame(
-            [], pts.select(F.col("__pid").alias(point_id)).schema).select(
-            point_id, F.lit(None).alias(site_id), *[F.lit(None).alias(c) for c in site_cols],
-            F.lit(None).cast("double").alias("distance_km"))
-    out = accepted[0]
-    for part in accepted[1:]:
-        out = out.unionByName(part)
-    return out.select(F.col("__pid").alias(point_id), F.col("__sid").alias(site_id),
-                      *site_cols, F.col("__km").alias("distance_km"))
+    # Search cubes are more than twice as wide as the ball to look through, which so reaches into eight at most.
+    reach = _cube_side(F.col("__level")) * (math.sqrt(3) * (1 + 1e-9))
+    width = _cube_side(F.col("__level")) * 4
+    asked = _finest_occupied(pts, sts)
+    for a in "xyz":
+        at = F.col(f"p_{a}")
+        asked = asked.withColumn(f"__c{a}", F.explode(F.sequence(F.floor((at - reach) / width), F.floor((at + reach) / width))))
+    placed = sts.withColumn("__level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1)))).withColumns(
+        {f"__c{a}": F.floor(F.col(f"s_{a}") / width) for a in "xyz"})
+    near = asked.join(placed, ["__level", "__cx", "__cy", "__cz"]).withColumn(
+        "__km", haversine_km(F.col("p_lat"), F.col("p_lon"), F.col("s_lat"), F.col("s_lon")))
+    best = near.groupBy("__pid").agg(F.min_by(F.struct("__sid", *site_cols, "__km"), F.struct("__km", "__sid")).alias("b"))
+    return best.select(F.col("__pid").alias(point_id), F.col("b.__sid").alias(site_id),
+                       *(F.col(f"b.{c}").alias(c) for c in site_cols), F.col("b.__km").alias("distance_km"))
 
 
 def sites_within(points: DataFrame, sites: DataFrame, point_id: str, site_id: str,

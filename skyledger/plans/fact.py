@@ -6,7 +6,8 @@ the 1.1-million-row calendar is never joined. Place and airport share one
 natural key and are resolved by a single join with a place table that
 carries both keys. Shape, launch-by-day, interest-by-month and climate
 lookups are joined without hints: Spark broadcasts what its own size check
-allows, and adaptive execution splits the hot place otherwise.
+allows, and adaptive execution splits the hot place otherwise. The rows are
+dealt out once, by ranges of line numbers, to get their keys.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.dates import hours_since, year_month
 from skyledger.operators.joins import join_grid_month, join_nearest_date
-from skyledger.operators.keys import assign_surrogate_key
+from skyledger.operators.keys import number_by_line
 from skyledger.plans.dimensions import CALENDAR_END, CALENDAR_START, PLACE
 
 
@@ -78,6 +79,5 @@ def build_fact(staging: DataFrame, dim_local: DataFrame, dim_shape: DataFrame, d
 
     facts = join_grid_month(facts, climate_lookup, consistent_rounding=consistent_rounding)
     facts = facts.withColumn("quantidade_relato", F.lit(1))
-    keyed = assign_surrogate_key(facts, "sk_avistamento",
-                                 ["line_no", F.asc_nulls_first("sk_interesse_cultural")], dtype="bigint")
+    keyed = number_by_line(facts, "sk_avistamento", "line_no", [F.asc_nulls_first("sk_interesse_cultural")])
     return schemas.conform(keyed, schemas.FATO_AVISTAMENTO)

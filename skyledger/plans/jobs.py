@@ -105,6 +105,13 @@ def refresh_warehouse(spark, raw_dir):
     return refresh(spark, raw_dir)
 
 
+def refresh_all_sources(spark, raw_dir):
+    """Rebuild a warehouse of its own from all report sources; where every line ended."""
+    from skyledger.plans.all_sources import refresh_all_sources as run
+    database, root = warehouse_location(spark, raw_dir)
+    return run(spark, raw_dir, f"{database}_all", f"{root}_all")
+
+
 # -- analytic queries ------------------------------------------------------
 
 def reports_by_year(spark, raw_dir):

@@ -135,7 +135,14 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, database: str, root: st
     observation = Observation("staging_outliers")
     wh.replace("staging", stage_reports(read_raw(spark, raw_dir, "sighting_reports"), observation))
     log_outliers(observation)
-    staging = wh["staging"]
+    build_star(wh, wh["staging"], raw_dir, climate_top, parallel_builds)
+    return table_counts(wh, ["staging"] + [t.name for t in schemas.STAR_TABLES], "qtd")
+
+
+def build_star(wh: Warehouse, staging: DataFrame, raw_dir: str, climate_top: int = 200, parallel_builds: int = 4) -> None:
+    """Replace the eight dimensions, then the fact, from written staging rows
+    and the other raw tables. ``line_no`` must be unique in ``staging``."""
+    spark = wh.spark
 
     def place_dimension():
         wh.replace("dim_local", dims.build_dim_place(staging))
@@ -172,7 +179,6 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, database: str, root: st
     wh.replace(schemas.FACT, fact)
     coverage = key_coverage(wh[schemas.FACT]).first()
     log.info("fact: %s rows; with climate %s, launch %s, interest %s", *coverage)
-    return table_counts(wh, ["staging"] + [t.name for t in schemas.STAR_TABLES], "qtd")
 
 
 def reload_table(df: DataFrame, table: str, spark: SparkSession | None = None) -> None:

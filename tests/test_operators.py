@@ -136,7 +136,7 @@ def test_nearest_site_equals_brute_force(spark, pts, sts):
     sites = [(100 + i, a, b) for i, (a, b) in enumerate(sts)]
     pdf = spark.createDataFrame(points, "pid long, lat double, lon double")
     sdf = spark.createDataFrame(sites, "sid long, slat double, slon double")
-    got = nearest_site(pdf, sdf, "pid", "sid", "lat", "lon", "slat", "slon", start_km=20.0).collect()
+    got = nearest_site(pdf, sdf, "pid", "sid", "lat", "lon", "slat", "slon").collect()
     want = _brute_nearest(points, sites)
     assert len(got) == len(points)
     for r in got:

@@ -2,6 +2,7 @@
 products, filters and projections reach the Parquet scan."""
 
 from skyledger.plans import jobs
+from skyledger.plans.fact import build_fact
 from skyledger.plans.staging import stage_reports
 from skyledger.sources.raw import read_raw
 
@@ -10,10 +11,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_fact_plan_has_no_python_and_no_cartesian(spark, data_dir):
-    fact = jobs.build_fato_avistamento(spark, f"{data_dir}/sf0.001")
+def test_fact_is_built_without_python_and_dealt_out_once(spark, data_dir):
+    wh = jobs.warehouse(spark, f"{data_dir}/sf0.001")
+    fact = build_fact(wh["staging"], wh["dim_local"], wh["dim_formato"], wh["dim_fonte"], dim_airport=wh["ponte_aeroporto"],
+                      dim_launch=wh["dim_evento_espacial"], dim_interest=wh["dim_interesse_cultural"], climate_lookup=wh["clima_lookup"])
     plan = _plan(fact)
     assert "Cartesian" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    # One exchange moves the rows, one their counts by range.
+    assert plan.count("Exchange hashpartitioning(__range") == 2 and "rangepartitioning" not in plan
 
 
 def test_staging_uses_one_arrow_udf_and_no_row_udf(spark, data_dir):

@@ -42,3 +42,18 @@ def test_sorted_outputs_keep_their_order(spark, data_dir):
     assert listing == sorted(listing)
     shapes = [(-r.qtd, r.shape_normalizado) for r in jobs.reports_by_shape(spark, raw).collect()]
     assert shapes == sorted(shapes)
+
+
+def test_all_sources_account_for_every_line(spark, data_dir):
+    raw = f"{data_dir}/odd"
+    first = sorted(map(tuple, jobs.refresh_all_sources(spark, raw).collect()))
+    assert first == sorted(map(tuple, jobs.refresh_all_sources(spark, raw).collect())) and len(first) == 10
+    lines = {"NUFORC": set(), "HuggingFace": set()}
+    for table, source in (("sighting_reports", "NUFORC"), ("report_updates", "NUFORC"), ("extra_report_lines", "HuggingFace")):
+        lines[source] |= {r.line_no for r in spark.read.parquet(f"{raw}/{table}.parquet").select("line_no").collect()}
+    ends = {(source, end): (n, facts) for source, end, n, facts in first}
+    for source, numbers in lines.items():
+        assert sum(n for (s, _), (n, _) in ends.items() if s == source) == len(numbers)
+        assert ends[source, "fato"][1] >= ends[source, "fato"][0] > 0
+    matched = jobs.link_complementary_reports(spark, raw).count()
+    assert ends["NUFORC", "ja_relatada"] == (0, 0) and ends["HuggingFace", "ja_relatada"][0] >= matched // 2
