@@ -1,6 +1,7 @@
 """Session-level helpers: the reliable checkpoint folder and lineage cuts."""
 
 import logging
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings = Lock()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable, eager checkpoint of ``df`` into the session's checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Reliable, eager checkpoint of ``df`` into the session's checkpoint folder.
+
+    The shuffle files behind it are removed at once: nothing reads them again,
+    and jobs with many steps would otherwise keep them all until they end.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    with _settings:  # a query keeps the setting that it was planned under
+        before = spark.conf.get(_CLEAN_UP)
+        spark.conf.set(_CLEAN_UP, "true")
+        planned = df.select("*")
+        spark.conf.set(_CLEAN_UP, before)
+    return planned.checkpoint(eager=True)
