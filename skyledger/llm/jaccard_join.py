@@ -9,10 +9,12 @@ that are still large are split again around pivots of their own.
 Unrelated documents are all at distance one from each other, which no pivot
 can tell apart. The first regions therefore come from the shingles
 themselves. All sets are put in one order, rare shingles first; two linked
-sets share so many shingles that their first few must have one in common.
-Documents connected by such shingles form a region, and passages that many
-documents share connect none but those that hold little else. Documents with
-the same set are one node throughout, so copies cost one row each.
+sets share so many shingles that their first few must have one in common. What
+two sets have apart is at least the difference of their profiles, the number
+of shingles in each of 256 buckets; pairs that differ too much by that are
+dropped. Documents connected by the pairs that are left form a region.
+Documents with the same set are one node throughout, so copies cost one row
+each.
 """
 
 from collections.abc import Iterator
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import components
@@ -30,6 +32,8 @@ from skyledger.session import materialize
 _PIVOTS = 8   # pivots that split a large region
 _COUNTERS = 1 << 22  # counters that tell common shingles from rare ones, 4 bytes each
 _PART = 1 << 16      # counters that are added up together
+_BUCKETS = 256       # buckets of a profile, one byte each
+_CROWD = 64          # sets with a rare shingle in common beyond which they are linked without a look at their profiles
 _NODE = "region long, node long, n int, copies long, shingles binary, within array<long>, homes array<long>, side int"
 
 
@@ -123,14 +127,45 @@ def _rarest(row: np.ndarray, h: np.ndarray, n: np.ndarray, common: np.ndarray, p
 
 def _cell_rows(size: int, percent: int, common: Broadcast):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # a set comes once from every task, however many copies it has there
         for batch in slices(batches):
             row, h = _shingles(split_words(batch["text"], lower=True), size)
             n, node = _nodes(row, h, len(batch))
             rare = _rarest(row, h, n, common.value, percent)
+            new = np.zeros(len(batch), bool)
+            for i, value in enumerate(node.tolist()):
+                if value not in seen:
+                    seen.add(value)
+                    new[i] = True
+            rare = rare[new[row[rare]]]
             row = row[rare]
-            cell = mix(h[rare] + batch["region"].to_numpy().view(np.uint64)[row])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(cell)), pa.array(n[row].astype(np.int32)), pa.array(signed(node[row]))], ["cell", "n", "node"])
+                [pa.array(signed(h[rare])), pa.array(n[row].astype(np.int32)), pa.array(signed(node[row]))], ["cell", "n", "node"])
+    return rows
+
+
+def _profile_rows(size: int):
+    """Number of a set's shingles in each bucket, modulo 256."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            row, h = _shingles(split_words(batch["text"], lower=True), size)
+            _, node = _nodes(row, h, len(batch))
+            bucket = (mix(h) % np.uint64(_BUCKETS)).astype(np.int64)
+            counts = np.bincount(row * _BUCKETS + bucket, minlength=len(batch) * _BUCKETS).astype(np.uint8)
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * _BUCKETS
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(signed(node)), pa.BinaryArray.from_buffers(
+                pa.binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(counts)])], ["doc_id", "node", "profile"])
+    return rows
+
+
+def _near_profiles(percent: int):
+    """Keep the pairs whose profiles don't rule out that they link."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, _BUCKETS) for c in ("p", "q"))
+            apart = np.minimum(left - right, right - left).sum(1, dtype=np.int64)  # the shorter way round modulo 256
+            near = (100 + percent) * apart <= (100 - percent) * batch["total"].to_numpy()
+            yield batch.select(["node", "first"]).filter(pa.array(near))
     return rows
 
 
@@ -163,14 +198,15 @@ def _member_rows(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             row, h = _shingles(split_words(batch["text"], lower=True), size)
-            n = np.bincount(row, minlength=len(batch))
+            n, node = _nodes(row, h, len(batch))
             offsets = np.concatenate([[0], np.cumsum(n * 8)]).astype(np.int32)
             sets = pa.BinaryArray.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(h)])
             empty = pa.array([[]] * len(batch), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch["region"], batch["node"], pa.array(n.astype(np.int32)), batch["copies"], sets, empty, empty,
                  pa.nulls(len(batch), pa.int32())],
-                ["region", "node", "n", "copies", "shingles", "within", "homes", "side"])
+                ["region", "node", "n", "copies", "shingles", "within", "homes", "side"]).filter(
+                pa.array(signed(node) == batch["node"].to_numpy()))  # another text may have the same doc_id
     return rows
 
 
@@ -253,35 +289,26 @@ def _sizes(members: DataFrame, limit: int) -> DataFrame:
     return members.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.ceil(need).alias("parts")).where("parts > 1")
 
 
-def _regions(docs: DataFrame, percent: int, size: int) -> DataFrame:
-    """(node, region) of the sets that share a rare shingle with another set of their region in ``docs``."""
+def _first_regions(docs: DataFrame, nodes: DataFrame, percent: int, size: int) -> DataFrame:
+    """``nodes`` with their region, without those that link with nothing."""
     common = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, size))
     cells = docs.mapInArrow(_cell_rows(size, percent, common), "cell long, n int, node long")
-    cells = cells.repartition(F.col("cell")).sortWithinPartitions("cell", "n", "node")
-    return components(cells.mapInArrow(_first_of_run(percent), "node long, first long")).toDF("node", "region")
-
-
-def _first_regions(docs: DataFrame, nodes: DataFrame, percent: int, size: int, limit: int) -> DataFrame:
-    """``nodes`` with their region, without those that link with nothing.
-
-    What is rare is found out again among the documents of large regions
-    alone, as long as that makes their largest one smaller by a tenth.
-    """
-    ready, most = [], None
-    rest = docs.withColumn("region", F.lit(0).cast("long"))
-    while True:
-        found = materialize(nodes.join(_regions(rest, percent, size), "node"))
-        large = materialize(found.groupBy("region").count().where(F.col("count") > limit))
-        now = large.agg(F.max("count")).first()[0]
-        if now is None or most is not None and now > 0.9 * most:
-            break
-        most = now
-        ready.append(found.join(large, "region", "left_anti"))
-        nodes = found.join(large, "region", "left_semi")
-        rest, nodes = docs.join(nodes.select("doc_id", "region"), "doc_id"), nodes.drop("region")
-    for part in ready:
-        found = found.unionByName(part)
-    return found
+    cells = cells.repartition(F.col("cell")).distinct().withColumn("k", F.count(F.lit(1)).over(Window.partitionBy("cell")))
+    shared = materialize(cells.where("k > 1"))
+
+    crowds = shared.where(F.col("k") > _CROWD).select("cell", "n", "node").repartition(F.col("cell")).sortWithinPartitions(
+        "cell", "n", "node").mapInArrow(_first_of_run(percent), "node long, first long")
+    few = shared.where(F.col("k") <= _CROWD)
+    fits = (F.col("a.node") > F.col("b.node")) & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+    pairs = materialize(few.alias("a").join(few.alias("b"), "cell").where(fits).select(
+        F.col("a.node").alias("node"), F.col("b.node").alias("first"), (F.col("a.n") + F.col("b.n")).alias("total")).distinct())
+    asked = pairs.select("node").union(pairs.select("first")).distinct().join(nodes, "node").select("node", "doc_id")
+    profiles = materialize(docs.mapInArrow(_profile_rows(size), "doc_id long, node long, profile binary").join(
+        asked, ["doc_id", "node"]))
+    near = pairs.join(profiles.select("node", F.col("profile").alias("p")), "node").join(
+        profiles.select(F.col("node").alias("first"), F.col("profile").alias("q")), "first").mapInArrow(
+        _near_profiles(percent), "node long, first long")
+    return nodes.join(components(crowds.union(near)).toDF("node", "region"), "node")
 
 
 def _in_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
@@ -342,7 +369,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 90, size: int = 3, limit: int
     sets = docs.mapInArrow(_set_rows(size), "doc_id long, n_shingles long, node long")
     nodes = materialize(sets.where("node is not null and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")))
-    members = _first_regions(keyed, nodes, percent, size, limit)
+    members = _first_regions(keyed, nodes, percent, size)
     members = materialize(keyed.join(members, "doc_id").mapInArrow(_member_rows(size), _NODE))
     linked = materialize(_link(members, percent, limit))
     groups = components(linked.select("node", "hook"))
