@@ -165,6 +165,31 @@ def test_article_text(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+LONG = "The harbour was quiet when the first boats came in that morning, and nobody on the pier had expected them so early. " * 2
+
+
+@pytest.mark.parametrize("html, kept", [  # made-up pages: names that mislead, no helpful elements, a form around everything
+    (f'<article class="post no-sidebar"><h1>Boats</h1><p>{LONG}</p><p>Short end.</p></article>', ["Boats", LONG, "Short end."]),
+    (f'<article><h1>Boats</h1><div class="entry-content share-enabled"><p>{LONG}</p><p>{LONG}</p></div></article>', ["Boats", LONG, LONG]),
+    (f"<div>Home</div><div>{LONG}</div><div>{LONG}</div><div>Copyright 2020 Company. All rights reserved.</div>", [LONG, LONG]),
+    (f'<form><div class="menu"><a href=x>Home</a></div><h1>Boats</h1><p>{LONG}</p><p>{LONG}</p></form>', ["Boats", LONG, LONG]),
+    (f'<main><h1>Boats</h1><p>{LONG}</p></main><div id="comments"><h2>Comments</h2><article><p>I was there too, lovely!</p></article></div>',
+     ["Boats", LONG]),
+    (f'<div><h1>Boats</h1><p>{LONG}</p></div><div class="sidebar"><h3>Related</h3><ul><li><a href=x>Nets are back</a><li><a href=x>All about '
+     f'ropes</a></ul></div><div class="cookie-notice">We use cookies to make this site better for you and others.</div>', ["Boats", LONG])])
+def test_no_single_sign_decides_what_is_an_article(html, kept):
+    tree = page_text.learn_tree(*page_text.example_blocks())
+    assert page_text.main_text(html, tree) == "\n\n".join(t.strip() for t in kept)
+
+
+def test_pages_are_judged_by_lengths_and_links():
+    def used(node):
+        return {page_text.FEATURES[node.feature]} | used(node.left) | used(node.right) if node.left else set()
+    x, y = page_text.example_blocks()
+    tree = page_text.learn_tree(x, y)
+    assert {"words", "words_before", "words_after", "links_before", "links_after"} <= used(tree)
+
+
 def test_fingerprints_follow_edits(odd_docs, monkeypatch):
     monkeypatch.setattr(fingerprints, "_BUCKET_ROWS", 9)
     rows = sorted(texts(odd_docs).items(), reverse=True)
