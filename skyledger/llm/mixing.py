@@ -10,6 +10,7 @@ the driver holds numbers per domain and per word ending only.
 """
 
 import json
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from skyledger.session import materialize
 
+log = logging.getLogger(__name__)
+
 _ENDINGS = 2048   # word endings are hashed into so many features
 _SHARPNESS = 20   # words' worth of evidence that a whole text's average counts for
 
@@ -80,7 +83,8 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], t
     domains without a target keep their share of the documents' words.
 
     Returns ``doc_id``, ``n_tokens`` (long), ``domain`` (the likeliest),
-    ``membership`` (its probability) and ``rate`` (double, 0 or more), one row
+    ``membership`` (its probability), ``rate`` (double, 0 or more) and
+    ``met_targets`` (whether every domain came within ``tolerance``), one row
     per input row. Null and empty texts have no tokens and get the rate of
     their likeliest domains. Without labelled rows all rates are 1 and
     ``domain`` is null. An empty table gives an empty result.
@@ -89,7 +93,8 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], t
     if not model:
         words = F.size(_features(F.col("text"))).cast("long")
         return docs.select("doc_id", words.alias("n_tokens"), F.lit(None).cast("string").alias("domain"),
-                           F.lit(None).cast("double").alias("membership"), F.lit(1.0).alias("rate"))
+                           F.lit(None).cast("double").alias("membership"), F.lit(1.0).alias("rate"),
+                           F.lit(False).alias("met_targets"))
     p = [F.col(f"p{i}") for i in range(len(model))]
     best = F.greatest(*p) if len(p) > 1 else p[0]
     domain = F.coalesce(*(F.when(x == best, F.lit(d)) for x, d in zip(p, model)))
@@ -116,15 +121,19 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], t
     grown = [h * sum(weight) / w for d, h, w in zip(model, held, weight) if w and d in whole]
     size = tokens or max([*grown, sum(held) if not grown else 0.0])
     want = [size * w / sum(weight) for w in weight]
-    for _ in range(most_steps):
+    for step in range(most_steps + 1):
         over = [a - b for a, b in zip(now, want)]
-        if max(map(abs, over)) <= tolerance * max(size, 1):
+        met = max(map(abs, over)) <= tolerance * max(size, 1)
+        if met or step == most_steps:
             break
         # The gradient for a document is its memberships times the domains' errors, scaled by the domains' sizes.
-        step = sum((x * F.lit(o / max(h, 1.0)) for x, o, h in zip(p, over, held)), F.lit(0.0))
-        rate = F.greatest(least, rate - step)
+        change = sum((x * F.lit(o / max(h, 1.0)) for x, o, h in zip(p, over, held)), F.lit(0.0))
+        rate = F.greatest(least, rate - change)
         now = totals(rate)
-    return members.select("doc_id", "n_tokens", domain.alias("domain"), best.alias("membership"), rate.alias("rate"))
+    if not met:
+        log.warning("mix: after %s steps these domains are off their targets by %s words", most_steps, dict(zip(model, over)))
+    return members.select("doc_id", "n_tokens", domain.alias("domain"), best.alias("membership"), rate.alias("rate"),
+                          F.lit(met).alias("met_targets"))
 
 
 def draw(docs: DataFrame, rates: DataFrame, seed: int = 1) -> DataFrame:

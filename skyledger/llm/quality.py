@@ -10,6 +10,7 @@ whether the text there repeats what stands a few bytes before, which lets
 filters see copied words of any length.
 """
 
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,7 +66,26 @@ def _forward(pooled: np.ndarray, net: dict) -> tuple[np.ndarray, np.ndarray, np.
     return act, hidden, 1 / (1 + np.exp(-np.clip(hidden @ net["w2"] + net["b2"], -30, 30)))
 
 
-def _learn(passes: int, window: int):
+def _joined(pooled: np.ndarray, labels: np.ndarray, earlier: dict[float, deque], rng) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Responses, labels and sources of texts that join all of a batch with one label, and some of earlier batches.
+
+    The strongest response of joined texts is that of one of them, so very long
+    examples cost nothing to read. The source is the batch's text that a
+    response comes from, -1 for an earlier batch.
+    """
+    rows, kinds, sources = [], np.unique(labels), []
+    for label in kinds:
+        mine = np.flatnonzero(labels == label)
+        now, before = pooled[mine].max(0), earlier[label]
+        past = [before[i] for i in rng.permutation(len(before))[:rng.integers(0, len(before) + 1)]]
+        most = np.max([now, *past], 0)
+        rows.append(most)
+        sources.append(np.where(most > now, -1, mine[pooled[mine].argmax(0)]))
+        before.append(now)
+    return np.array(rows), kinds, np.array(sources)
+
+
+def _learn(passes: int):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []
         for batch in slices(batches):
@@ -80,23 +100,22 @@ def _learn(passes: int, window: int):
                "w1": rng.normal(0, 0.3, (FILTERS, HIDDEN)), "b1": np.zeros(HIDDEN),
                "w2": rng.normal(0, 0.3, HIDDEN), "b2": np.zeros(1)}
         slow = {k: [np.zeros(v.shape, np.float32), np.zeros(v.shape, np.float32)] for k, v in net.items()}
-        step, size = 0, 32
+        step, size, earlier = 0, 32, defaultdict(lambda: deque(maxlen=24))
+        texts = [np.concatenate([t, np.zeros(max(0, WIDTH - len(t)), np.int16)]) for t in texts]
         for epoch in range(passes):
             order = rng.permutation(len(texts))
             for begin in range(0, len(order), size):
-                chosen = order[begin:begin + size]
-                pooled, places, parts = [], [], []
-                for i in chosen:
-                    a = rng.integers(0, max(1, len(texts[i]) - window + 1))
-                    part = np.concatenate([texts[i][a:a + window], np.zeros(max(0, WIDTH - len(texts[i])), np.int16)])
-                    most, where = _responses(part, net["filters"])
-                    pooled.append(most)
-                    places.append(where)
-                    parts.append(part)
-                act, hidden, p = _forward(np.array(pooled), net)
-                out = (p - labels[chosen]) / len(chosen)
+                parts = [texts[i] for i in order[begin:begin + size]]
+                most, places = map(np.array, zip(*(_responses(part, net["filters"]) for part in parts)))
+                y = labels[order[begin:begin + size]]
+                long, kinds, sources = _joined(most, y, earlier, rng)
+                act, hidden, p = _forward(np.vstack([most, long]), net)
+                out = (p - np.concatenate([y, kinds])) / len(p)
                 back = np.outer(out, net["w2"]) * (1 - hidden ** 2)
                 into = (back @ net["w1"].T) * (1 - act ** 2)
+                for g, source in zip(into[len(parts):], sources):
+                    own = np.flatnonzero(source >= 0)
+                    into[source[own], own] += g[own]
                 grad = {"w2": hidden.T @ out, "b2": out.sum(keepdims=True), "w1": act.T @ back, "b1": back.sum(0),
                         "filters": np.zeros(net["filters"].shape, np.float32)}
                 for g, where, part in zip(into, places, parts):
@@ -118,17 +137,17 @@ def _learn(passes: int, window: int):
 _SHAPES = {"filters": (WIDTH, _SYMBOLS, FILTERS), "w1": (FILTERS, HIDDEN), "b1": (HIDDEN,), "w2": (HIDDEN,), "b2": (1,)}
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 6_000, passes: int = 6,
-                  window: int = 1500) -> dict[str, bytes]:
+def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 6_000,
+                  passes: int = 6) -> dict[str, bytes]:
     """The network's parameters (a fixed size), learned from about ``most`` labelled documents.
 
-    Only rows outside the held-out fold are used (see ``examples``). In each
-    of ``passes`` passes a document shows one stretch of ``window`` bytes at a
-    random place. Without any labelled row there are no parameters, and every
-    score is 0.5.
+    Only rows outside the held-out fold are used (see ``examples``). Each of
+    ``passes`` passes reads them whole, as scoring does, and also as parts of
+    far longer texts of one label. Without any labelled row, or in an empty
+    table, there are no parameters, and every score is 0.5.
     """
     examples = training_examples(docs, labels, label, most)
-    return {r["name"]: bytes(r["value"]) for r in examples.mapInArrow(_learn(passes, window), "name string, value binary").collect()}
+    return {r["name"]: bytes(r["value"]) for r in examples.mapInArrow(_learn(passes), "name string, value binary").collect()}
 
 
 def _score_rows(parameters: dict[str, bytes], names: list[str]):

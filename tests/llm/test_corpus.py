@@ -143,6 +143,10 @@ def test_classifiers_hold_out_and_handle_odd_rows(spark, data_dir, odd_docs):
     assert held_out_accuracy(toxicity.score_toxicity(docs, weights), labels, "toxic", 0.5) > 0.95
     network = quality.learn_quality(docs, labels)
     assert held_out_accuracy(quality.score_quality(docs, network), labels, "quality", 0.3) > 0.97
+    # Texts joined into ones far longer than any labelled document are judged like their parts.
+    parts = docs.join(labels, "doc_id").where(examples.fold() == 0).groupBy("quality").agg(F.array_join(F.collect_list("text"), "\n").alias("text"))
+    long = parts.select("quality", F.substring(F.repeat("text", 20), 1, 500_000).alias("text"))
+    assert {r.quality: r.score >= 0.3 for r in quality.score_quality(long, network).collect()} == {0: False, 1: True}
     for scored in (toxicity.score_toxicity(odd_docs, weights), quality.score_quality(odd_docs, network),
                    toxicity.score_toxicity(odd_docs, {}), quality.score_quality(odd_docs, {})):
         rows = scored.collect()
