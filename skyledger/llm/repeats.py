@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.words import Words, mix, signed, slices, split_words
+from skyledger.session import materialize
 
 _PIECE = 5  # words of an anchor
 
@@ -161,10 +162,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, tidy: bool = True) -> Data
     docs = docs.drop("n_words", "n_removed")
     seeds = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
         _seed_rows(window), "anchor long, doc_id long, at int, n int, context long")
-    shared = seeds.groupBy("anchor").agg(
+    # Written first, so that the join below can split an anchor that very many documents have.
+    shared = materialize(seeds.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
         F.min("context").alias("low"), F.max("context").alias("high")).where("first < last").select(
-        "anchor", "first", (F.col("low") == F.col("high")).alias("agreed"))
+        "anchor", "first", (F.col("low") == F.col("high")).alias("agreed")))
     found = seeds.join(shared, "anchor").where("not agreed or doc_id > first")
 
     def listed(ranges: DataFrame, name: str) -> DataFrame:
