@@ -4,6 +4,10 @@ Every stage is a function of (spark, docs, folder) and works on all that the
 stage before kept. ``run`` writes each stage's result as Parquet to the
 session's checkpoint folder and reads it again, so a lost executor never
 repeats an earlier stage.
+
+Texts may be null or empty: they are neither toxic nor copies, lose nothing,
+and end with no tokens. Repeated rows of one ``doc_id`` are kept or dropped
+together. An empty table gives an empty result at every stage.
 """
 
 import uuid
