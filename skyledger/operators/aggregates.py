@@ -18,15 +18,6 @@ def group_centroid(df: DataFrame, keys, lat: str = "latitude", lon: str = "longi
     return df.groupBy(*keys).agg(F.avg(lat).alias(lat), F.avg(lon).alias(lon))
 
 
-def distinct_rows(df: DataFrame, cols=None, order: str | None = None) -> DataFrame:
-    """Distinct rows over ``cols``; with ``order`` also the smallest ``order``
-    of each distinct row, so that later keys can follow first appearance."""
-    cols = list(cols or df.columns)
-    if order is None:
-        return df.select(*cols).distinct()
-    return df.groupBy(*cols).agg(F.min(order).alias(order))
-
-
 def dedup_keep_first(df: DataFrame, keys, order) -> DataFrame:
     """Keep the row with the smallest ``order`` per key (NULL keys equal).
 
@@ -52,21 +43,6 @@ def sorted_listing(df: DataFrame, cols) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(c) for c in cols])
 
 
-def rank_groups(df: DataFrame, partition, order, name: str = "posicao", k: int | None = None) -> DataFrame:
-    """Number rows 1.. within each partition (row_number); keep the first k."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    out = df.withColumn(name, F.row_number().over(w))
-    return out.where(F.col(name) <= k) if k is not None else out
-
-
-def share_of_total(df: DataFrame, col: str, out: str = "pct", digits: int = 1,
-                   partition=()) -> DataFrame:
-    """Each row's percentage of the total of ``col`` (within ``partition``),
-    rounded half away from zero. Meant for already aggregated rows."""
-    total = F.sum(col).over(Window.partitionBy(*partition))
-    return df.withColumn(out, F.round(F.lit(100.0) * F.col(col) / total, digits))
-
-
 def value_range(df: DataFrame, col: str):
     """(count, min, max) of a column as Python values (one small action)."""
     row = df.agg(F.count(col).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()

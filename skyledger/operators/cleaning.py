@@ -6,41 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import vocab
-from skyledger.functions import (decode_html_entities as _decode, map_values as _map_values,
-                                 normalize_text as _normalize, parse_number, round_exact,
-                                 strip_unicode)
-from skyledger.functions.dates import lag_days, parse_us_datetime
-
-
-def rename_columns(df: DataFrame, mapping: dict, keep=None) -> DataFrame:
-    """Rename columns (names may contain spaces) and optionally keep a subset."""
-    out = df.withColumnsRenamed(mapping)
-    return out.select(*keep) if keep else out
-
-
-def parse_timestamps(df: DataFrame, cols, floor_hour: bool = False) -> DataFrame:
-    """``M/d/yyyy H:mm`` text to TIMESTAMP_NTZ; invalid values become NULL."""
-    return df.withColumns({c: parse_us_datetime(F.col(c), floor_hour) for c in cols})
-
-
-def parse_numbers(df: DataFrame, cols) -> DataFrame:
-    """Text to double; anything but a plain decimal becomes NULL."""
-    return df.withColumns({c: parse_number(F.col(c)) for c in cols})
-
-
-def report_lag(df: DataFrame, start: str, end: str, out: str = "lag_reporte_dias") -> DataFrame:
-    """Whole days from ``start`` (timestamp) to ``end`` (date), floored."""
-    return df.withColumn(out, lag_days(F.col(start), F.col(end)))
-
-
-def normalize_text(df: DataFrame, cols) -> DataFrame:
-    """Strip Unicode white space at both ends and lower-case."""
-    return df.withColumns({c: _normalize(F.col(c)) for c in cols})
-
-
-def decode_html_entities(df: DataFrame, col: str) -> DataFrame:
-    """Decode HTML character references in one text column."""
-    return df.withColumn(col, _decode(F.col(col)))
+from skyledger.functions import map_values, round_exact, strip_unicode
 
 
 def country_from_city(city: Column, names=vocab.COUNTRY_NAMES) -> Column:
@@ -54,21 +20,6 @@ def country_from_city(city: Column, names=vocab.COUNTRY_NAMES) -> Column:
     return F.when(inside != "", found)
 
 
-def infer_country(df: DataFrame, city: str = "cidade", country: str = "pais",
-                  default: str = vocab.DEFAULT_COUNTRY) -> DataFrame:
-    """Keep a non-NULL country; else infer it from the city; else ``default``."""
-    inferred = F.coalesce(F.col(country), country_from_city(F.col(city)), F.lit(default))
-    return df.withColumn(country, inferred)
-
-
-def fill_defaults(df: DataFrame, fills: dict, constants: dict | None = None) -> DataFrame:
-    """Replace NULLs with per-column defaults and add constant columns."""
-    out = df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fills.items()})
-    if constants:
-        out = out.withColumns({c: F.lit(v) for c, v in constants.items()})
-    return out
-
-
 def flag_and_cap(df: DataFrame, col: str, flag: str, lo: float = 0, hi: float = 86400) -> DataFrame:
     """Flag values above ``hi`` (NULL is not flagged), then clip to [lo, hi].
 
@@ -81,17 +32,6 @@ def flag_and_cap(df: DataFrame, col: str, flag: str, lo: float = 0, hi: float =
     })
 
 
-def null_out_of_range(df: DataFrame, col: str, lo=0, hi=36500) -> DataFrame:
-    """NULL a value outside the closed range [lo, hi]; the row stays."""
-    c = F.col(col)
-    return df.withColumn(col, F.when(c.between(lo, hi), c))
-
-
-def drop_incomplete(df: DataFrame, cols) -> DataFrame:
-    """Drop rows missing any of ``cols``."""
-    return df.dropna(subset=list(cols))
-
-
 def filter_airports(df: DataFrame, types=vocab.AIRPORT_TYPES) -> DataFrame:
     """Airfields of the given types that have a name and both coordinates."""
     return (df.where(F.col("type").isin(*types))
@@ -127,18 +67,13 @@ def parse_launch_date(df: DataFrame, col: str = "datum", out: str = "data_lancam
     parser throw even in its try_ form); anything else becomes NULL.
     """
     text = F.regexp_replace(F.col(col), r"\s+\d{2}:\d{2} UTC$", "")
-    month = _map_values(F.regexp_extract(text, _LAUNCH_DATE, 2), _MONTHS)
+    month = map_values(F.regexp_extract(text, _LAUNCH_DATE, 2), _MONTHS)
     day = F.regexp_extract(text, _LAUNCH_DATE, 3).try_cast("int")
     year = F.regexp_extract(text, _LAUNCH_DATE, 4).try_cast("int")
     value = F.to_date(F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)))
     return df.withColumn(out, F.when(text.rlike(_LAUNCH_DATE), value))
 
 
-def map_values(df: DataFrame, col: str, mapping: dict, default, out: str) -> DataFrame:
-    """Dictionary recode of ``col`` into ``out`` with a fallback."""
-    return df.withColumn(out, _map_values(F.col(col), mapping, default))
-
-
 def snap_to_grid(df: DataFrame, lat: str = "latitude", lon: str = "longitude",
                  mode: str = "half_even", out=("lat_r", "lon_r")) -> DataFrame:
     """Round coordinates to a whole-degree cell.

@@ -11,16 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_required_key(df: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Equi-join to a dimension; unmatched rows disappear."""
-    return df.join(dim, on, how)
-
-
-def _key_condition(left: DataFrame, right: DataFrame, on, null_safe: bool):
-    conds = [(left[c].eqNullSafe(right[c]) if null_safe else left[c] == right[c]) for c in on]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def join_composite_key(df: DataFrame, dim: DataFrame, on, how: str = "inner",
                        null_safe: bool = False) -> DataFrame:
     """Equi-join on several columns. With plain equality a NULL part never
@@ -34,28 +24,6 @@ def join_composite_key(df: DataFrame, dim: DataFrame, on, how: str = "inner",
     return joined.drop(*[f"__r_{c}" for c in on])
 
 
-def join_via_bridge(df: DataFrame, bridge: DataFrame, dim: DataFrame, on, key: str,
-                    null_safe: bool = False) -> DataFrame:
-    """Left join to a bridge by natural key, then to the dimension by surrogate
-    key; NULL when either misses."""
-    step = join_composite_key(df, bridge.select(*on, key), on, "left", null_safe)
-    return step.join(dim, key, "left")
-
-
-def join_monthly_series(df: DataFrame, series: DataFrame, ts: str, month_col: str = "ano_mes",
-                        filters: dict | None = None, cols=None) -> DataFrame:
-    """Left join on the ``yyyyMM`` of ``ts``; ``filters`` restrict the series
-    side (they belong to the ON clause, so unmatched rows are kept)."""
-    right = series
-    for c, v in (filters or {}).items():
-        right = right.where(F.col(c) == v)
-    if cols:
-        right = right.select(month_col, *cols)
-    left = df.withColumn("__ym", F.format_string("%04d%02d", F.year(F.col(ts)), F.month(F.col(ts))))
-    right = right.withColumnRenamed(month_col, "__ym")
-    return left.join(right, "__ym", "left").drop("__ym")
-
-
 def nearest_date_table(events: DataFrame, date_col: str, key_col: str, days: int = 30,
                        out_date: str = "__dia") -> DataFrame:
     """For every calendar day within ``days`` of some event, the key of the

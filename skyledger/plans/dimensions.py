@@ -12,7 +12,7 @@ from skyledger import schemas, vocab
 from skyledger.functions import map_values, round_exact
 from skyledger.operators.aggregates import dedup_keep_first, group_centroid, top_k_groups
 from skyledger.operators.cleaning import (band_values, climate_normals, extract_mission,
-                                          filter_airports, parse_launch_date)
+                                          filter_airports, parse_launch_date, snap_to_grid)
 from skyledger.operators.joins import expand_months
 from skyledger.operators.keys import assign_surrogate_key
 from skyledger.operators.spatial import nearest_site
@@ -78,8 +78,7 @@ def build_dim_source(spark: SparkSession) -> DataFrame:
 def top_cells(staging: DataFrame, k: int = 200) -> DataFrame:
     """The k one-degree cells (coordinates rounded half to even) with the
     most staged rows; ties by ascending (lat_r, lon_r). Adds ``rank``."""
-    cells = staging.select(F.bround("latitude", 0).alias("lat_r"), F.bround("longitude", 0).alias("lon_r"))
-    top = top_k_groups(cells, ["lat_r", "lon_r"], k)
+    top = top_k_groups(snap_to_grid(staging.select("latitude", "longitude")), ["lat_r", "lon_r"], k)
     return assign_surrogate_key(top, "rank", [F.desc("qtd"), "lat_r", "lon_r"], bounded=True)
 
 

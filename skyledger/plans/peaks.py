@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from skyledger import schemas
 from skyledger.functions import parse_number
-from skyledger.functions.dates import year_month
+from skyledger.operators.cleaning import snap_to_grid
 from skyledger.operators.spatial import sites_within
 from skyledger.plans.places import nearest_airport_per_report
 from skyledger.session import materialize
@@ -30,9 +30,8 @@ def report_peaks(staging: DataFrame, least: int = 5, times: int = 3) -> DataFram
     twelve months, however many rows those have. Returns (lat_r, lon_r, month,
     relatos, relatos_ano_anterior).
     """
-    monthly = staging.dropna(subset=["latitude", "longitude"]).groupBy(
-        F.bround("latitude", 0).alias("lat_r"), F.bround("longitude", 0).alias("lon_r"),
-        _month(F.col("data_completa")).alias("month")).agg(F.count(F.lit(1)).alias("relatos"))
+    monthly = snap_to_grid(staging.dropna(subset=["latitude", "longitude"])).groupBy(
+        "lat_r", "lon_r", _month(F.col("data_completa")).alias("month")).agg(F.count(F.lit(1)).alias("relatos"))
     year_before = Window.partitionBy("lat_r", "lon_r").orderBy("month").rangeBetween(-12, -1)
     return monthly.withColumn("relatos_ano_anterior", F.coalesce(F.sum("relatos").over(year_before), F.lit(0))).where(
         (F.col("relatos") >= least) & (12 * F.col("relatos") >= times * F.col("relatos_ano_anterior")))
@@ -49,8 +48,7 @@ def explain_peaks(wh, airports: DataFrame) -> DataFrame:
         F.max("pageviews_mensais").cast("long").alias("pageviews"))
     climate = wh["clima_lookup"].join(wh["dim_clima"], "sk_clima").select(
         "lat_r", "lon_r", "mes", "temperatura", "cobertura_nuvens")
-    reports = staging.select("line_no", "latitude", "longitude", F.bround("latitude", 0).alias("lat_r"),
-                             F.bround("longitude", 0).alias("lon_r"), _month(F.col("data_completa")).alias("month"))
+    reports = snap_to_grid(staging.select("line_no", "latitude", "longitude", _month(F.col("data_completa")).alias("month")))
     reports = reports.join(peaks.select(*cell), cell)
     distances = reports.join(nearest_airport_per_report(reports, airports), "line_no").groupBy(*cell).agg(
         F.avg("distancia_km").alias("distancia_media_km"))

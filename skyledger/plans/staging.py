@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas, vocab
 from skyledger.functions import decode_html_entities, normalize_text, parse_number
 from skyledger.functions.dates import lag_days, parse_us_date, parse_us_datetime
-from skyledger.operators.cleaning import country_from_city
+from skyledger.operators.cleaning import country_from_city, flag_and_cap
 from skyledger.sources.raw import read_report_export
 
 log = logging.getLogger(__name__)
@@ -53,20 +53,17 @@ def type_reports(lines: DataFrame, exact_dates: bool = False) -> DataFrame:
         normalize_text(F.col("state")).alias("estado"),
         normalize_text(F.col("country")).alias("pais"),
         F.coalesce(normalize_text(F.col("shape")), F.lit("unknown")).alias("shape"),
-        duration.alias("__dur"),
+        duration.alias("duracao_segundos"),
         F.when(lag.between(0, MAX_LAG_DAYS), lag).alias("lag_reporte_dias"),
         parse_number(F.col("latitude")).alias("latitude"),
         parse_number(F.col("longitude")).alias("longitude"),
         F.lit(vocab.SOURCES[0]).alias("fonte"), *([sighted.alias("momento"), posted.alias("postagem")] if exact_dates else []))
-    return typed.select(
+    return flag_and_cap(typed, "duracao_segundos", "duracao_suspeita", hi=MAX_DURATION_S).select(
         "line_no", "data_completa", "cidade", "estado",
         F.coalesce(F.col("pais"), country_from_city(F.col("cidade")),
                    F.lit(vocab.DEFAULT_COUNTRY)).alias("pais"),
         "shape",
-        F.when(F.col("__dur") < 0, F.lit(0.0))
-        .when(F.col("__dur") > MAX_DURATION_S, F.lit(float(MAX_DURATION_S)))
-        .otherwise(F.col("__dur")).alias("duracao_segundos"),
-        F.coalesce(F.col("__dur") > MAX_DURATION_S, F.lit(False)).alias("duracao_suspeita"),
+        "duracao_segundos", "duracao_suspeita",
         "lag_reporte_dias", "latitude", "longitude", "fonte", *(["momento", "postagem"] if exact_dates else []))
 
 

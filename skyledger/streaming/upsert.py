@@ -16,12 +16,13 @@ located report seen, and the climate cells (the busiest cells at the last
 full refresh) are not re-ranked.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
 from skyledger.operators.joins import join_composite_key
+from skyledger.operators.keys import assign_surrogate_key
 from skyledger.plans import dimensions as dims
 from skyledger.plans.fact import build_fact
 from skyledger.plans.staging import type_reports
@@ -43,8 +44,9 @@ def _null_safe(left: DataFrame, right: DataFrame, cols) -> "F.Column":
 
 
 def _next_keys(df: DataFrame, name: str, start: int, order) -> DataFrame:
-    """Keys start+1.. over a batch's new rows (a bounded set per batch)."""
-    return df.withColumn(name, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("int"))
+    """Keys start+1.. over a batch's new rows, in ``order``."""
+    keyed = assign_surrogate_key(df, name, order)
+    return keyed.withColumn(name, (F.col(name) + F.lit(start)).cast("int"))
 
 
 def _max(df: DataFrame, col: str) -> int:
