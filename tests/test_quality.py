@@ -2,8 +2,9 @@
 
 from skyledger import schemas
 from skyledger.plans.analytics import preview_rows
-from skyledger.plans.quality import constraint_violations, orphan_report
+from skyledger.plans.quality import constraint_violations, model_checklist, orphan_report
 from skyledger.plans.staging import quarantine_reasons
+from skyledger.plans.warehouse import Warehouse, create_star_schema
 from skyledger.sources.json_sources import flatten_json_pages
 
 
@@ -45,3 +46,20 @@ def test_a_page_fetched_twice_counts_once(spark):
 
 def test_preview_follows_the_given_order(spark):
     assert [r.id for r in preview_rows(spark.range(9), 2, ["id"]).collect()] == [0, 1]
+
+
+def test_checklist_fails_on_planted_faults(spark, tmp_path):
+    create_star_schema(spark, "checklist_test", str(tmp_path))
+    wh = Warehouse(spark, "checklist_test", str(tmp_path))
+
+    def failed():
+        return {r.item for r in model_checklist(wh).collect() if not r.ok}
+
+    assert failed() == {"fato_populada"}
+    wh.append("dim_local", spark.createDataFrame([tuple([1] + [None] * 6)], schemas.DIM_LOCAL.struct))
+    keys = {"sk_avistamento": 1, "sk_tempo": 5, "sk_local": 1, "sk_formato": None, "sk_fonte": 7}
+    fact = spark.createDataFrame([tuple(keys.get(c) for c in schemas.FATO_AVISTAMENTO.names)], schemas.FATO_AVISTAMENTO.struct)
+    wh.append("fato_avistamento", fact)  # its hour and source don't exist, its shape is NULL
+    assert failed() == {"orfaos_dim_tempo", "orfaos_dim_fonte"}
+    wh.write_table("dim_extra", spark.range(1))
+    assert failed() == {"dimensoes", "orfaos_dim_tempo", "orfaos_dim_fonte"}
