@@ -76,3 +76,11 @@ def test_hours_since_ignores_session_time_zone(spark):
         assert [r.m for r in got] == ["200007", "202103", "190001"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_staging_parses_each_sighting_time_few_times(spark):
+    """Every copy of the parser in the plan costs time on every line."""
+    from skyledger.plans.staging import stage_reports
+    from skyledger.schemas import SIGHTING_REPORTS
+    plan = stage_reports(spark.createDataFrame([], SIGHTING_REPORTS))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("RLIKE(datetime") <= 3
