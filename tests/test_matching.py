@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from skyledger.operators import spatial
 from skyledger.operators.spatial import groups_nearby
 from skyledger.plans import matching
 from skyledger.schemas import SIGHTING_REPORTS
@@ -91,3 +92,12 @@ def test_every_situation_of_a_second_delivery(spark):
         (1, "inalterada", None, None), (2, "corrigida", "data_completa,duracao_segundos", None), (3, "retirada", None, None),
         (4, "recuperada", None, None), (5, "inalterada", None, None), (20, "invalida", None, None), (21, "reenviada", None, 6),
         (22, "nova", None, None)]
+
+
+def test_rounds_of_grouping_broadcast_nothing(spark, monkeypatch):
+    """The driver would hold the broadcasts of every round."""
+    plans, write = [], spatial.materialize
+    monkeypatch.setattr(spatial, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df))
+    links = spark.createDataFrame([(1, 2), (2, 3), (7, 5)], "a long, b long")
+    assert {tuple(r) for r in spatial.connected_groups(links).collect()} == {(1, 1), (2, 1), (3, 1), (5, 5), (7, 5)}
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
