@@ -101,3 +101,14 @@ def test_rounds_of_grouping_broadcast_nothing(spark, monkeypatch):
     links = spark.createDataFrame([(1, 2), (2, 3), (7, 5)], "a long, b long")
     assert {tuple(r) for r in spatial.connected_groups(links).collect()} == {(1, 1), (2, 1), (3, 1), (5, 5), (7, 5)}
     assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
+def test_matching_parses_each_sighting_time_once(spark, monkeypatch):
+    """A search condition on the parsed time would otherwise repeat the parser for every raw line."""
+    plans, write = [], matching.materialize
+    monkeypatch.setattr(matching, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df))
+    raw = spark.createDataFrame([], SIGHTING_REPORTS)
+    extra = spark.createDataFrame([], "line_no long, date_time timestamp_ntz, city_latitude double, city_longitude double")
+    linked = matching.link_complementary(matching.timed_reports(raw), extra)
+    assert "RLIKE(datetime" not in linked._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plans) == 1 and 0 < plans[0].count("RLIKE(datetime") <= 3
