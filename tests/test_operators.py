@@ -154,3 +154,12 @@ def test_sites_within_radius_equals_brute_force(spark):
     want = sorted((p, s) for p, plat, plon in points for s, slat, slon in sites
                   if _brute_nearest([(p, plat, plon)], [(s, slat, slon)])[p][0] <= 50.0)
     assert got == want
+
+
+def test_nearest_site_broadcasts_no_site_copies(spark):
+    """Each site stands in many cubes, so its copies can outgrow the driver though the table is small."""
+    points = spark.createDataFrame([(1, 0.0, 0.0)], "pid long, lat double, lon double")
+    sites = spark.createDataFrame([(10, 1.0, 1.0)], "sid long, slat double, slon double")
+    nearest = nearest_site(points, sites, "pid", "sid", "lat", "lon", "slat", "slon")
+    placed = nearest._jdf.queryExecution().executedPlan().toString().split("Generate explode(sequence(floor(")[0]
+    assert "SortMergeJoin" in placed and "Broadcast" not in placed
