@@ -84,3 +84,13 @@ def test_staging_parses_each_sighting_time_few_times(spark):
     from skyledger.schemas import SIGHTING_REPORTS
     plan = stage_reports(spark.createDataFrame([], SIGHTING_REPORTS))._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.count("RLIKE(datetime") <= 3
+
+
+def test_staging_looks_for_white_space_at_the_ends_only(spark):
+    """A pattern would be tried at every character of every field."""
+    from skyledger.plans.staging import stage_reports
+    from skyledger.schemas import SIGHTING_REPORTS
+    plan = stage_reports(spark.createDataFrame([], SIGHTING_REPORTS))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace(city" not in plan and plan.count("RLIKE(datetime") <= 2
+    spaces = "\x85\xa0\u1680\u2003\u2028\u3000 \t\r\n"
+    assert _one_col(spark, [f"{spaces}a{spaces}b{spaces}", spaces, "\u200bc", None], normalize_text) == [f"a{spaces}b", "", "\u200bc", None]
