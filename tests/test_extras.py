@@ -162,3 +162,9 @@ def test_merge_twice_equals_once(spark, data_dir):
     assert once.count() == twice.count() == staging.count() + updates.count()
     assert once.exceptAll(twice).count() == 0
     assert updates.where(F.col("fonte") != "HuggingFace").count() == 0
+
+
+def test_json_lines_are_parsed_once_to_be_judged(spark):
+    from skyledger.sources.json_sources import parse_json_lines
+    lines = spark.createDataFrame([(1, "{}")], "line_no long, json string")
+    assert parse_json_lines(lines)[1]._jdf.queryExecution().optimizedPlan().toString().count("parse_json") == 1
