@@ -164,6 +164,13 @@ def test_merge_twice_equals_once(spark, data_dir):
     assert updates.where(F.col("fonte") != "HuggingFace").count() == 0
 
 
+def test_kmeans_deals_out_large_partitions(spark):
+    from skyledger.plans.models import _dealt_out
+    points = spark.range(0, 100, 1, 2)
+    assert _dealt_out(points, most=10).rdd.getNumPartitions() == 10
+    assert _dealt_out(points, most=60).rdd.getNumPartitions() == 2
+
+
 def test_json_lines_are_parsed_once_to_be_judged(spark):
     from skyledger.sources.json_sources import parse_json_lines
     lines = spark.createDataFrame([(1, "{}")], "line_no long, json string")
