@@ -122,8 +122,9 @@ def scan_csv(spark: SparkSession, path: str, encoding: str = "utf-8", number: st
     fields = F.from_csv(F.regexp_replace("record", r"\r\z", ""), schema, {"escape": '"', "multiLine": "true"})
 
     def value(name: str):
-        field = F.col(f"f.`{name}`")
+        field = F.col(f"`{name}`")
         return F.when(~field.isin("", *null_tokens), field).alias(name)
 
-    return records.select("position", fields.alias("f")).select(
-        *([F.col("position").alias(number)] if number else []), *(value(c) for c in header))
+    # A generated row is parsed once, whatever later filters ask of its fields.
+    parsed = records.select(F.col("position").alias("__position"), *([F.inline(F.array(fields))] if header else []))
+    return parsed.select(*([F.col("__position").alias(number)] if number else []), *(value(c) for c in header))

@@ -140,3 +140,11 @@ def test_reload_fills_what_files_lack_by_the_tables_defaults(spark):
     assert got["fato_avistamento", "sk_tempo"] == ("padrao", 2, 0)
     assert got["dim_local", "cidade"] == ("arquivo", 1, 1) and got["dim_local", "regiao"] == ("padrao", 1, 0)
     assert got["dim_fonte", "nome_fonte"] == ("mantida", 1, 1) and got["dim_tempo", "ano"] == ("mantida", 0, 0)
+
+
+def test_csv_records_are_parsed_once_under_a_filter(spark, tmp_path):
+    from skyledger.sources.csv_records import scan_csv
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n,3\n")
+    rows = scan_csv(spark, str(tmp_path / "a.csv"), number="n").where("a IS NOT NULL AND b <> 'x'")
+    assert [tuple(r) for r in rows.collect()] == [(1, "1", "2")]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
