@@ -112,3 +112,10 @@ def test_matching_parses_each_sighting_time_once(spark, monkeypatch):
     linked = matching.link_complementary(matching.timed_reports(raw), extra)
     assert "RLIKE(datetime" not in linked._jdf.queryExecution().optimizedPlan().toString()
     assert len(plans) == 1 and 0 < plans[0].count("RLIKE(datetime") <= 3
+
+
+def test_only_repeated_lines_are_compared_in_full(spark):
+    from skyledger.plans.matching import reconcile_delivery
+    from skyledger.schemas import SIGHTING_REPORTS
+    empty = spark.createDataFrame([], SIGHTING_REPORTS).repartition(2)
+    assert "Join LeftSemi" in reconcile_delivery(empty, empty)._jdf.queryExecution().analyzed().toString()
