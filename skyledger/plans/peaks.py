@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 from skyledger import schemas
 from skyledger.functions import parse_number
 from skyledger.operators.cleaning import snap_to_grid
-from skyledger.operators.spatial import sites_within
+from skyledger.operators.spatial import pairs_nearby
 from skyledger.plans.places import nearest_airport_per_report
 from skyledger.session import materialize
 
@@ -79,21 +79,19 @@ def latest_launches(pages: DataFrame) -> DataFrame:
 def launch_effect(staging: DataFrame, launches: DataFrame, km: float = 1000.0, near_days: int = 1, far_days: int = 30) -> DataFrame:
     """Reports near each launch's pad around launch day, against the usual number there.
 
-    Reports are counted by point and day, then by pad and day; only those
-    counts meet the launches. ``indice`` is reports per day within
-    ``near_days`` over reports per day within ``far_days``, NULL without any.
+    Reports are counted by point and day. A launch meets only counts that are
+    near in time as well as in space, so other years' reports cost it nothing.
+    ``indice`` is reports per day within ``near_days`` over reports per day
+    within ``far_days``, NULL without any.
     """
     daily = staging.dropna(subset=["latitude", "longitude"]).groupBy(
         "latitude", "longitude", F.to_date("data_completa").alias("dia")).agg(F.count(F.lit(1)).alias("n"))
-    pads = launches.select(F.struct("latitude", "longitude").alias("pad"), F.col("latitude").alias("pad_lat"),
-                           F.col("longitude").alias("pad_lon")).distinct()
-    points = daily.select("latitude", "longitude").distinct().withColumn("point", F.struct("latitude", "longitude"))
-    near = sites_within(points, pads, "point", "pad", "latitude", "longitude", "pad_lat", "pad_lon", km)
-    by_pad = near.select("pad", "point.*").join(daily, ["latitude", "longitude"]).groupBy("pad", "dia").agg(F.sum("n").alias("n"))
-    days = launches.select("id", F.struct("latitude", "longitude").alias("pad"), F.explode(
-        F.sequence(F.lit(-far_days), F.lit(far_days))).alias("off"), F.to_date("lancamento").alias("day"))
-    around = days.withColumn("dia", F.date_add("day", F.col("off"))).join(by_pad, ["pad", "dia"]).groupBy("id").agg(
-        F.sum(F.when(F.abs("off") <= near_days, F.col("n"))).alias("few"), F.sum("n").alias("many"))
+    def placed(df: DataFrame, number: str, day) -> DataFrame:
+        return df.select(F.col(number).alias("id"), F.unix_date(day).cast("long").alias("time"), "latitude", "longitude")
+
+    pairs = pairs_nearby(placed(launches, "id", F.to_date("lancamento")), placed(daily, "n", F.col("dia")), far_days, km, time="time")
+    around = pairs.groupBy(F.col("left_id").alias("id")).agg(
+        F.sum(F.when(F.abs("time") <= near_days, F.col("right_id"))).alias("few"), F.sum("right_id").alias("many"))
     few, many = F.coalesce("few", F.lit(0)), F.coalesce("many", F.lit(0))
     return launches.join(around, "id", "left").select(
         "id", "lancamento", few.alias("relatos_3_dias"), many.alias("relatos_61_dias"),

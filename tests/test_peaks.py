@@ -67,3 +67,9 @@ def test_cube_counts_a_place_once_in_every_total(spark):
     assert got[None, None, None] == got[None, "us", "Luz"] == (4, 2, 6.0, 1)
     assert got[1900, "us", "Luz"] == (3, 2, 6.0, 1) and got[1901, None, None] == (1, 1, None, 0)
     assert len(got) == 12
+
+
+def test_launches_meet_only_reports_of_their_time(spark):
+    launches = spark.createDataFrame([("a", datetime(2020, 1, 1), 0.0, 0.0)], "id string, lancamento timestamp_ntz, latitude double, longitude double")
+    plan = peaks.launch_effect(_staging(spark, [(datetime(1990, 1, 1), 0.0, 0.0)]), launches)._jdf.queryExecution().optimizedPlan().toString()
+    assert any("__time" in line and "__x" in line for line in plan.splitlines() if "Join Inner" in line)
