@@ -174,4 +174,4 @@ def test_kmeans_deals_out_large_partitions(spark):
 def test_json_lines_are_parsed_once_to_be_judged(spark):
     from skyledger.sources.json_sources import parse_json_lines
     lines = spark.createDataFrame([(1, "{}")], "line_no long, json string")
-    assert parse_json_lines(lines)[1]._jdf.queryExecution().optimizedPlan().toString().count("parse_json") == 1
+    assert parse_json_lines(lines)[1]._jdf.queryExecution().optimizedPlan().toString().count("VariantExpressionEvalUtils.parseJson") == 1
