@@ -6,6 +6,7 @@ from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,20 @@ def test_known_passages_score_above_stitched_word_pairs(spark):
     assert set(zip("abdfbe", "bdfbe")) <= pairs and found[100] > found[101] + 1
 
 
+def test_longer_ngrams_are_counted_only_where_their_pairs_are_shared():
+    docs = pa.table({"text": ["a b c d e f", "a b x c d e", "q r s t u v", None], "block": [0] * 4})
+    words = backoff_lm._split(docs)
+    pairs = np.unique(backoff_lm._grams(words, 2)[0], return_counts=True)[1]
+    known = pa.table({"part": [1], "totals": [backoff_lm._pack(pairs)]})
+    asked = backoff_lm._count_long(1, 5)(docs, known)  # shared pairs: a b, c d, d e
+    assert asked["part"].to_pylist() == [2] and backoff_lm._unpack(asked["counts"][0].as_py()).tolist() == [2]
+
+
+def test_hashes_that_differ_only_in_low_bits_sort_right():
+    keys = np.array([7, 3, 1 << 40, 7, 2, 3], np.uint64)
+    assert backoff_lm._by_key(keys).tolist() == [4, 1, 5, 0, 3, 2]
+
+
 def test_tokens_match_the_tokenizers_library(odd_docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
