@@ -88,7 +88,8 @@ def merge_batch(wh: Warehouse, lines: DataFrame, batch_id: int, airports: DataFr
     local = wh["dim_local"]
     touched = new.select(*PLACE).distinct()
     fresh = staging.join(touched, _null_safe(staging, touched, PLACE), "left_semi")
-    centroids = fresh.groupBy(*PLACE).agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
+    # Written first: four joins read them, and each would scan all of staging again.
+    centroids = materialize(fresh.groupBy(*PLACE).agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")))
     known = local.join(centroids.select(*PLACE), _null_safe(local, centroids, PLACE), "left_semi")
     added = centroids.join(local.select(*PLACE), _null_safe(centroids, local, PLACE), "left_anti")
     added = _next_keys(added, "sk_local", _max(local, "sk_local"), [F.asc_nulls_last(c) for c in PLACE])
@@ -113,7 +114,7 @@ def merge_batch(wh: Warehouse, lines: DataFrame, batch_id: int, airports: DataFr
     # Airports of places seen located for the first time.
     bridge = wh["ponte_aeroporto"]
     candidates = dims.first_located_reports(new)
-    candidates = candidates.join(bridge.select(*PLACE), _null_safe(candidates, bridge, PLACE), "left_anti")
+    candidates = materialize(candidates.join(bridge.select(*PLACE), _null_safe(candidates, bridge, PLACE), "left_anti"))
     if not candidates.isEmpty():
         from skyledger.functions import round_exact
         from skyledger.operators.cleaning import filter_airports

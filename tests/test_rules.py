@@ -65,7 +65,10 @@ def test_retried_batch_replaces_itself(spark, data_dir, tmp_path, monkeypatch):
     except RuntimeError:
         pass
     monkeypatch.setattr(Warehouse, "append", append)
+    written, write = [], upsert.materialize
+    monkeypatch.setattr(upsert, "materialize", lambda df: written.append(df.columns) or write(df))
     upsert.merge_batch(wh, lines, 1, airports)
+    assert [*upsert.PLACE, "latitude", "longitude"] in written  # centroids: staging is scanned once for them
     upsert.merge_batch(wh, lines, 1, airports)
     wh.refresh()
     assert wh["dim_local"].count() == places
