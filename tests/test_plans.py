@@ -21,6 +21,12 @@ def test_fact_is_built_without_python_and_dealt_out_once(spark, data_dir):
     assert plan.count("Exchange hashpartitioning(__range") == 2 and "rangepartitioning" not in plan
 
 
+def test_places_are_found_without_sorting_the_reports(spark, data_dir):
+    wh = jobs.warehouse(spark, f"{data_dir}/sf0.001")
+    plan = _plan(build_fact(wh["staging"], wh["dim_local"], wh["dim_formato"], wh["dim_fonte"]))
+    assert "ShuffledHashJoin [cidade" in plan and "SortMergeJoin [cidade" not in plan
+
+
 def test_staging_uses_one_arrow_udf_and_no_row_udf(spark, data_dir):
     plan = _plan(stage_reports(read_raw(spark, f"{data_dir}/sf0.001", "sighting_reports")))
     assert "BatchEvalPython" not in plan
